@@ -11,3 +11,11 @@ The package is organised as Spark users organise jobs:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions of this package that run inside tasks (grouped-map and batch-map steps) are
+# shipped to the workers by value, so executors need no separate installation of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

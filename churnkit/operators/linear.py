@@ -115,7 +115,7 @@ def train_gradient_descent(
             aggs.append(F.count(F.lit(1)).alias("n"))
             if with_trace and kind == LOGISTIC and t > 1:
                 aggs.append(F.sum(_log_loss(margin, F.col("y"))).alias("loss"))
-            row = data.agg(*aggs).first()
+            row = data.agg(*aggs).collect()[0]
             n = row["n"]
             if n == 0:
                 break
