@@ -88,54 +88,94 @@ def train_gradient_descent(
     with_trace: bool = False,
 ) -> LinearModel:
     """Fit a linear model by the full-batch recurrence described in the module docstring."""
-    if kind not in (LOGISTIC, HINGE):
-        raise ValueError(f"unknown loss {kind!r}")
-    if reg is None:
-        reg = 0.0 if kind == LOGISTIC else 0.01
+    return train_gradient_descent_many(
+        df, [kind], steps, width, features_col, label_col, step_size,
+        None if reg is None else [reg], tol, with_trace,
+    )[0]
+
+
+def _gradient_coef(kind: str, margin: Column, y: Column) -> Column:
+    if kind == LOGISTIC:
+        return sigmoid(margin) - y
+    s = F.lit(2.0) * y - F.lit(1.0)
+    return F.when(s * margin < F.lit(1.0), -s).otherwise(F.lit(0.0))
+
+
+def train_gradient_descent_many(
+    df: DataFrame,
+    kinds: list[str],
+    steps: int = 20,
+    width: int | None = None,
+    features_col: str = "features",
+    label_col: str = "label",
+    step_size: float = 1.0,
+    regs: list[float] | None = None,
+    tol: float = 0.001,
+    with_trace: bool = False,
+) -> list[LinearModel]:
+    """Fit several models on the same rows, sharing one aggregation pass per step.
+
+    Each model follows its own recurrence and stops on its own; a stopped model drops out of
+    later passes.
+    """
+    for kind in kinds:
+        if kind not in (LOGISTIC, HINGE):
+            raise ValueError(f"unknown loss {kind!r}")
+    if regs is None:
+        regs = [0.0 if k == LOGISTIC else 0.01 for k in kinds]
     f, y = F.col(features_col), F.col(label_col)
     data = df.select(f.alias("x"), y.cast("double").alias("y")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
         if width is None:
-            width = data.agg(F.max(F.size("x"))).first()[0] or 0
-        x = F.col("x")
-        w = [0.0] * width
+            width = data.agg(F.max(F.size("x"))).collect()[0][0] or 0
+        x, yc = F.col("x"), F.col("y")
+        m = len(kinds)
+        w = [[0.0] * width for _ in range(m)]
+        running = [True] * m
+        steps_run = [0] * m
+        traces: list[list[dict]] = [[] for _ in range(m)]
         n = None
-        trace: list[dict] = []
-        steps_run = 0
         for t in range(1, steps + 1):
-            margin = dot(x, w)
-            if kind == LOGISTIC:
-                coef = sigmoid(margin) - F.col("y")
-            else:
-                s = F.lit(2.0) * F.col("y") - F.lit(1.0)
-                coef = F.when(s * margin < F.lit(1.0), -s).otherwise(F.lit(0.0))
-            aggs = [F.sum(coef * x[j]).alias(f"g{j}") for j in range(width)]
-            aggs.append(F.count(F.lit(1)).alias("n"))
-            if with_trace and kind == LOGISTIC and t > 1:
-                aggs.append(F.sum(_log_loss(margin, F.col("y"))).alias("loss"))
-            row = data.agg(*aggs).collect()[0]
+            active = [i for i in range(m) if running[i]]
+            if not active:
+                break
+            aggs = [F.count(F.lit(1)).alias("n")]
+            for i in active:
+                margin = dot(x, w[i])
+                coef = _gradient_coef(kinds[i], margin, yc)
+                aggs += [F.sum(coef * x[j]).alias(f"g{i}_{j}") for j in range(width)]
+                if with_trace and kinds[i] == LOGISTIC and t > 1:
+                    aggs.append(F.sum(_log_loss(margin, yc)).alias(f"loss{i}"))
+            row = data.agg(*aggs).collect()[0].asDict()
             n = row["n"]
             if n == 0:
                 break
-            if trace and "loss" in row.asDict():
-                trace[-1]["log_loss"] = row["loss"] / n
             e = step_size / math.sqrt(t)
-            new_w = [(1.0 - reg * e) * w[j] - e * (row[f"g{j}"] / n) for j in range(width)]
-            delta = math.sqrt(sum((a - b) ** 2 for a, b in zip(new_w, w)))
-            norm = math.sqrt(sum(a * a for a in new_w))
-            w = new_w
-            steps_run = t
-            stop = t > 1 and delta < tol * max(norm, 1.0)
-            trace.append({"step": t, "weight_norm": norm, "delta_norm": delta,
-                          "log_loss": None, "stopped": stop})
-            if stop:
-                break
-        if with_trace and kind == LOGISTIC and trace and n:
-            loss = data.agg(F.sum(_log_loss(dot(x, w), F.col("y"))).alias("loss")).first()[0]
-            trace[-1]["log_loss"] = loss / n
-        return LinearModel(kind, tuple(w), steps_run, tuple(trace))
+            for i in active:
+                if traces[i] and f"loss{i}" in row:
+                    traces[i][-1]["log_loss"] = row[f"loss{i}"] / n
+                new_w = [(1.0 - regs[i] * e) * w[i][j] - e * (row[f"g{i}_{j}"] / n)
+                         for j in range(width)]
+                delta = math.sqrt(sum((a - b) ** 2 for a, b in zip(new_w, w[i])))
+                norm = math.sqrt(sum(a * a for a in new_w))
+                w[i] = new_w
+                steps_run[i] = t
+                stop = t > 1 and delta < tol * max(norm, 1.0)
+                traces[i].append({"step": t, "weight_norm": norm, "delta_norm": delta,
+                                  "log_loss": None, "stopped": stop})
+                if stop:
+                    running[i] = False
+        if with_trace and n:
+            final = [i for i in range(m) if kinds[i] == LOGISTIC and traces[i]]
+            if final:
+                sums = data.agg(*[F.sum(_log_loss(dot(x, w[i]), yc)).alias(f"loss{i}")
+                                  for i in final]).collect()[0].asDict()
+                for i in final:
+                    traces[i][-1]["log_loss"] = sums[f"loss{i}"] / n
+        return [LinearModel(kinds[i], tuple(w[i]), steps_run[i], tuple(traces[i]))
+                for i in range(m)]
     finally:
         data.unpersist()
 

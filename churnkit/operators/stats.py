@@ -30,26 +30,24 @@ def column_stats(df: DataFrame, features_col: str, width: int,
     """One row per dimension of an ``array<double>`` column.
 
     Columns: feature_index (1-based), [feature], n_rows, mean, variance, num_nonzeros,
-    norm_l2, min, max. All dimensions are summarised in a single aggregation.
+    norm_l2, min, max. Rows are unpivoted to (dimension, value) and grouped by dimension; the
+    map-side partial aggregation leaves at most ``width`` rows per task to shuffle.
     """
-    f = F.col(features_col)
-    aggs = []
-    for j in range(width):
-        x = f[j]
-        aggs.append(
-            F.struct(
-                F.lit(j + 1).alias("feature_index"),
-                F.count(x).alias("n_rows"),
-                F.avg(x).alias("mean"),
-                _variance(x).alias("variance"),
-                F.count_if(x != 0).alias("num_nonzeros"),
-                F.sqrt(F.sum(x * x)).alias("norm_l2"),
-                F.min(x).alias("min"),
-                F.max(x).alias("max"),
-            )
-        )
-    out = df.agg(F.array(*aggs).alias("s")).select(F.inline("s"))
+    long = df.select(F.posexplode(F.col(features_col)).alias("pos", "x"))
+    x = F.col("x")
+    out = long.groupBy("pos").agg(
+        F.count(x).alias("n_rows"),
+        F.avg(x).alias("mean"),
+        _variance(x).alias("variance"),
+        F.count_if(x != 0).alias("num_nonzeros"),
+        F.sqrt(F.sum(x * x)).alias("norm_l2"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+    ).select((F.col("pos") + 1).cast("int").alias("feature_index"), "n_rows", "mean",
+             "variance", "num_nonzeros", "norm_l2", "min", "max")
     if names is not None:
+        if len(names) != width:
+            raise ValueError("one name per dimension is required")
         name_map = F.create_map(*[v for j, n in enumerate(names) for v in (F.lit(j + 1), F.lit(n))])
         out = out.withColumn("feature", name_map[F.col("feature_index")])
     return out
@@ -62,11 +60,12 @@ def vector_variance(df: DataFrame, features_col: str, width: int) -> DataFrame:
 
 def feature_label_pearson(df: DataFrame, features_col: str, label_col: str,
                           width: int) -> DataFrame:
-    """feature_index, pearson of each dimension with the label, in one aggregation."""
-    f, y = F.col(features_col), F.col(label_col)
-    cells = [F.struct(F.lit(j + 1).alias("feature_index"), pearson(f[j], y).alias("pearson"))
-             for j in range(width)]
-    return df.agg(F.array(*cells).alias("s")).select(F.inline("s"))
+    """feature_index, pearson of each dimension with the label, grouped by dimension."""
+    long = df.select(F.col(label_col).cast("double").alias("y"),
+                     F.posexplode(F.col(features_col)).alias("pos", "x"))
+    return long.groupBy("pos").agg(pearson(F.col("x"), F.col("y")).alias("pearson")).select(
+        (F.col("pos") + 1).cast("int").alias("feature_index"), "pearson"
+    )
 
 
 def feature_label_spearman(df: DataFrame, features_col: str, label_col: str,

@@ -298,8 +298,8 @@ def churn_end_to_end_training(spark: SparkSession, data_dir: str, out_dir: str |
     scaler = fit_standardizer(train, "features", width)
     train_s = scaler.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     test_s = scaler.transform(test)
-    sgd = linear.train_gradient_descent(train_s, linear.LOGISTIC, steps=20, width=width)
-    svm = linear.train_gradient_descent(train_s, linear.HINGE, steps=20, width=width)
+    sgd, svm = linear.train_gradient_descent_many(train_s, [linear.LOGISTIC, linear.HINGE],
+                                                  steps=20, width=width)
     lbfgs = classifiers.fit_logistic_lbfgs(train_s)
     tree = classifiers.fit_decision_tree(train_s)
     train_s.unpersist()

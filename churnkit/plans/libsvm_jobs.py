@@ -325,8 +325,8 @@ def compare_linear_models(train: DataFrame, test: DataFrame, width: int,
     as percentages rounded to 4 decimals.
     """
     train = train.persist()
-    sgd = linear.train_gradient_descent(train, linear.LOGISTIC, steps=20, width=width)
-    svm = linear.train_gradient_descent(train, linear.HINGE, steps=20, width=width)
+    sgd, svm = linear.train_gradient_descent_many(train, [linear.LOGISTIC, linear.HINGE],
+                                                  steps=20, width=width)
     lbfgs = classifiers.fit_logistic_lbfgs(train)
     train.unpersist()
     f = F.col("features")
