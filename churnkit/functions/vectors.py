@@ -26,3 +26,10 @@ def element(features: Column, j: int) -> Column:
 
 def to_array(columns: Sequence[Column]) -> Column:
     return F.array(*[c.cast("double") for c in columns])
+
+
+def to_vector(features: Column) -> Column:
+    """An ``array<double>`` as an ML vector; null stays null even when filters are reordered."""
+    from pyspark.ml.functions import array_to_vector
+
+    return F.when(features.isNotNull(), array_to_vector(features))

@@ -19,15 +19,16 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.functions.vectors import dot, sigmoid
+
+from churnkit.functions.vectors import dot, sigmoid, to_vector
 
 
 def _as_vectors(df: DataFrame, features_col: str, label_col: str) -> DataFrame:
-    return df.withColumn("_vec", array_to_vector(F.col(features_col))).withColumn(
+    return df.withColumn("_vec", to_vector(F.col(features_col))).withColumn(
         "_label", F.col(label_col).cast("double")
     )
 
@@ -52,7 +53,7 @@ def logistic_probability(model: LogisticRegressionModel, features: Column) -> Co
 
 def score_with_ml_model(model, df: DataFrame, features_col: str = "features") -> DataFrame:
     """Apply a fitted Spark ML classifier; adds probability (of class 1) and prediction."""
-    out = model.transform(df.withColumn("_vec", array_to_vector(F.col(features_col))))
+    out = model.transform(df.withColumn("_vec", to_vector(F.col(features_col))))
     return out.withColumn("probability", vector_to_array("probability")[1]).drop(
         "_vec", "rawPrediction"
     )

@@ -100,10 +100,11 @@ def approx_distinct_feature_values(spark: SparkSession, data_dir: str,
     parts = []
     for source, (columns, _, _) in EXPORTS.items():
         raw = raw_export(spark, data_dir, source)
+        # the sketch skips empty strings, which are values of their own here
         est = raw.agg(F.array(*[
             F.struct(F.lit(c).alias("column"),
-                     F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
-                     .alias("n_distinct_approx"))
+                     (F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
+                      + F.max(F.when(F.col(c) == "", 1).otherwise(0))).alias("n_distinct_approx"))
             for c in columns
         ]).alias("s")).select(F.inline("s"))
         parts.append(est.select(F.lit(source).alias("source"), "column",

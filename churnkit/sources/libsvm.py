@@ -10,10 +10,12 @@ expressions over the lines: no shuffle, no Python.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.functions.vectors import to_vector
+
 from churnkit.functions.numbers import DECIMAL_PATTERN
 
 LINE_TRIM = " \t\r"
@@ -105,7 +107,7 @@ def write_libsvm(df: DataFrame, path: str, label_col: str = "label",
     (
         df.select(
             F.col(label_col).cast("double").alias("label"),
-            array_to_vector(F.col(features_col)).alias("features"),
+            to_vector(F.col(features_col)).alias("features"),
         )
         .write.format("libsvm")
         .mode("errorifexists")
