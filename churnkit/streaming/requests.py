@@ -25,26 +25,28 @@ SCORED_SCHEMA = ("request_id bigint, uid string, sent_at timestamp, status strin
 def score_stream(spark: SparkSession, source_dir: str, model_dir: str, table_dir: str,
                  checkpoint_dir: str, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None, width: int = 12) -> None:
-    """Score requests continuously and upsert one result per request_id into ``table_dir``.
-
-    The model is loaded once, before the stream starts. Each micro-batch takes the first arrival
-    of every request in the batch, drops requests already stored by earlier batches (a retry or
-    copy never adds a row or changes a result), scores the rest and writes them under its batch
-    id. Runs until the files available at start are processed.
+    """Score requests continuously and keep one result per request_id in ``table_dir``.
+
+    The model is loaded once, before the stream starts. Requests are deduplicated on
+    request_id by the stream's state store (kept in the checkpoint folder), so a retry or copy
+    arriving in any later batch never adds a row or changes a result, and a batch costs only
+    its own keys however large the table grows. Every copy of a request carries the same
+    content, so whichever copy is seen first scores the same. Each micro-batch is scored and
+    written under its batch id; a replayed batch rewrites the same rows. Runs until the files
+    available at start are processed.
     """
     model = LinearModel.load(spark, model_dir)
     if model.width != width:
         raise ValueError(f"model has {model.width} weights but requests carry {width} values")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, table_dir, SCORED_SCHEMA).filter(
-            F.col(BATCH_COL) < batch_id
-        ).select("request_id")
-        fresh = requests.first_arrivals(batch).join(earlier, "request_id", "left_anti")
-        write_batch(requests.score_requests(fresh, model, width), table_dir, batch_id)
+        write_batch(requests.score_requests(batch, model, width), table_dir, batch_id)
 
     stream = parquet_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(upsert)
+    first_seen = stream.select("request_id", "uid", "sent_at", "features").dropDuplicates(
+        ["request_id"]
+    )
+    query = (first_seen.writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     run_to_end(query)
