@@ -20,14 +20,6 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def element(features: Column, j: int) -> Column:
-    return features[j]
-
-
-def to_array(columns: Sequence[Column]) -> Column:
-    return F.array(*[c.cast("double") for c in columns])
-
-
 def to_vector(features: Column) -> Column:
     """An ``array<double>`` as an ML vector; null stays null even when filters are reordered."""
     from pyspark.ml.functions import array_to_vector

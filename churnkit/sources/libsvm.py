@@ -27,73 +27,104 @@ def _finite(v: Column) -> Column:
     return v.isNotNull() & (F.abs(v) < F.lit(float("inf")))
 
 
-def classify_lines(lines: DataFrame, width: int = 12, line_col: str = "line") -> DataFrame:
-    """Add ``kind`` ('valid', 'skipped', 'invalid'), ``reason``, ``label`` and ``features``.
-
-    ``label`` and ``features`` (``width`` doubles, absent indices 0) are set on valid lines only.
-    """
-    text = F.trim(F.col(line_col), F.lit(LINE_TRIM))
+def _pairs(text: Column) -> Column:
+    """The 'i:v' tokens after the label, parsed once: ok (well formed), i, v."""
     toks = F.split(text, "[ \t]+")
-    n_pairs = F.greatest(F.size(toks) - 1, F.lit(0))
-    pairs = F.slice(toks, 2, n_pairs)
-    label_tok = toks[0]
-    label_val = label_tok.try_cast("double")
-    label_ok = label_tok.rlike(DECIMAL_PATTERN) & label_val.isin(0.0, 1.0)
-    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    vals = F.transform(
-        pairs, lambda p: F.substring(p, F.instr(p, ":") + 1, 1 << 30).try_cast("double")
-    )
-    pairs_ok = F.forall(pairs, lambda p: p.rlike(_PAIR_PATTERN))
-    range_ok = F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= width))
-    n_idx = F.size(idx)
-    ascending = F.forall(
-        F.zip_with(
-            F.slice(idx, 2, F.greatest(n_idx - 1, F.lit(0))),
-            F.slice(idx, 1, F.greatest(n_idx - 1, F.lit(0))),
-            lambda a, b: a > b,
+    pairs = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
+    return F.transform(
+        pairs,
+        lambda p: F.struct(
+            p.rlike(_PAIR_PATTERN).alias("ok"),
+            F.substring_index(p, ":", 1).try_cast("int").alias("i"),
+            F.substring(p, F.instr(p, ":") + 1, 1 << 30).try_cast("double").alias("v"),
         ),
-        lambda ok: ok,
     )
-    values_ok = F.forall(vals, _finite)
-    reason = (
+
+
+def _label_token(text: Column) -> Column:
+    return F.split(text, "[ \t]+")[0]
+
+
+def _reason(text: Column, width: int) -> Column:
+    """The first rule a non-blank line breaks, or null for a valid line.
+
+    The label is checked first, then the pairs in order; the whole check is one ``aggregate``
+    over the parsed pairs, so a filter on validity that Catalyst pushes towards the scan
+    evaluates it once per line.
+    """
+    label_tok = _label_token(text)
+    label_val = label_tok.try_cast("double")
+    start = F.struct(
+        F.lit(0).alias("prev"),
         F.when(~label_tok.rlike(DECIMAL_PATTERN), F.lit("label is not a number"))
         .when(~label_val.isin(0.0, 1.0), F.lit("label is not 0 or 1"))
-        .when(~pairs_ok, F.lit("token is not index:number"))
-        .when(~range_ok, F.lit(f"index outside 1..{width}"))
-        .when(~ascending, F.lit("indices not strictly ascending"))
-        .when(~values_ok, F.lit("value is not a finite number"))
+        .alias("reason"),
     )
-    skipped = (text == "") | text.startswith("#")
-    kind = F.when(skipped, "skipped").when(reason.isNull(), "valid").otherwise("invalid")
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda j: F.when(F.array_position(idx, j) == 0, F.lit(0.0)).otherwise(
-            F.element_at(vals, F.array_position(idx, j).cast("int"))
-        ),
+
+    def step(acc, s):
+        broken = (
+            F.when(~s["ok"], F.lit("token is not index:number"))
+            .when((s["i"] < 1) | (s["i"] > width), F.lit(f"index outside 1..{width}"))
+            .when(s["i"] <= acc["prev"], F.lit("indices not strictly ascending"))
+            .when(~_finite(s["v"]), F.lit("value is not a finite number"))
+        )
+        return F.struct(F.coalesce(s["i"], F.lit(0)).alias("prev"),
+                        F.coalesce(acc["reason"], broken).alias("reason"))
+
+    return F.aggregate(_pairs(text), start, step, lambda acc: acc["reason"])
+
+
+def _dense(text: Column, width: int) -> Column:
+    """Scatter the pairs of a valid line into ``width`` values, absent indices 0."""
+    return F.aggregate(
+        _pairs(text), F.array_repeat(F.lit(0.0), width),
+        lambda acc, s: F.transform(acc, lambda x, k: F.when(k + 1 == s["i"], s["v"]).otherwise(x)),
     )
+
+
+def _label(text: Column) -> Column:
+    return _label_token(text).try_cast("double") + F.lit(0.0)
+
+
+def _trimmed(line_col: str) -> Column:
+    return F.trim(F.col(line_col), F.lit(LINE_TRIM))
+
+
+def _kind(text: Column, width: int) -> Column:
+    skipped = (text == "") | text.startswith("#")
+    return (F.when(skipped, F.lit("skipped"))
+            .when(_reason(text, width).isNull(), F.lit("valid"))
+            .otherwise(F.lit("invalid")))
+
+
+def classify_lines(lines: DataFrame, width: int = 12, line_col: str = "line") -> DataFrame:
+    """Add ``kind`` ('valid', 'skipped', 'invalid'), ``reason``, ``label`` and ``features``.
+
+    ``label`` and ``features`` (``width`` doubles, absent indices 0) are set on valid lines only.
+    """
+    text = _trimmed(line_col)
+    valid = F.col("kind") == "valid"
     return (
-        lines.withColumn("kind", kind)
-        .withColumn("reason", F.when(F.col("kind") == "invalid", reason))
-        .withColumn("label", F.when(F.col("kind") == "valid", label_val + F.lit(0.0)))
-        .withColumn("features", F.when(F.col("kind") == "valid", dense))
+        lines.withColumn("kind", _kind(text, width))
+        .withColumn("reason", F.when(F.col("kind") == "invalid", _reason(text, width)))
+        .withColumn("label", F.when(valid, _label(text)))
+        .withColumn("features", F.when(valid, _dense(text, width)))
     )
 
 
 def parse_libsvm_lines(lines: DataFrame, width: int = 12, key_col: str = "line_id") -> DataFrame:
     """Valid lines as ``key, label, features``; repeated lines give one row each."""
-    return (
-        classify_lines(lines, width)
-        .filter(F.col("kind") == "valid")
-        .select(key_col, "label", "features")
+    text = _trimmed("line")
+    return lines.filter(_kind(text, width) == "valid").select(
+        key_col, _label(text).alias("label"), _dense(text, width).alias("features")
     )
 
 
 def libsvm_quarantine(lines: DataFrame, width: int = 12) -> DataFrame:
     """Lines that are neither valid nor skipped, unchanged, with the rule they break."""
-    return (
-        classify_lines(lines, width)
-        .filter(F.col("kind") == "invalid")
-        .select("line_id", "file", "line", "reason")
+    text = _trimmed("line")
+    return lines.filter(_kind(text, width) == "invalid").select(
+        "line_id", "file", "line", _reason(text, width).alias("reason")
     )
 
 
