@@ -31,6 +31,12 @@ def check_columns(df: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"unknown columns: {missing}")
 
 
+def binary_target_rows(df: DataFrame, label_col: str, view: str) -> DataFrame:
+    """Rows whose label text is exactly '0' or '1', selected in SQL over a temporary view."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(f"SELECT * FROM `{view}` WHERE `{label_col}` IN ('0', '1')")
+
+
 def binary_target(label_col: str) -> F.Column:
     """True when the label text is exactly '0' or '1' (no trimming)."""
     return F.col(label_col).isin(*BINARY_TARGETS)

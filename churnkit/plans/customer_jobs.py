@@ -190,7 +190,7 @@ def _profile_export(spark: SparkSession, data_dir: str, source: str, correlation
     columns, label, features = EXPORTS[source]
     raw = raw_export(spark, data_dir, source)
     path = out_dir or work_dir(spark, f"{source}-export")
-    kept = raw.filter(prepare.binary_target(label))
+    kept = prepare.binary_target_rows(raw, label, f"{source}_export")
     failures = prepare.row_failures(kept, source, label, features)
     failures.write.mode("errorifexists").parquet(f"{path}/quarantine")
     vecs = prepare.labeled_vectors(raw, label, features).persist(StorageLevel.MEMORY_AND_DISK)

@@ -190,3 +190,26 @@ def test_heavy_hitters_error_bound(spark):
     for w, c in got.items():
         assert abs(c - exact[w]) <= bound
     assert "hot" in got
+
+
+def test_csv_export_round_trip(spark, sf001, scratch):
+    from churnkit.plans.customer_jobs import CHURN_COLUMNS, raw_export
+    from churnkit.sources.csv import read_export_csv, write_export_csv
+
+    raw = raw_export(spark, sf001, "cust_churn")
+    path = os.path.join(scratch, "export")
+    write_export_csv(raw, path)
+    back = read_export_csv(spark, path, CHURN_COLUMNS)
+    # an empty field and a missing one are the same thing in CSV
+    raw = raw.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
+    back = back.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in back.columns])
+    assert back.columns == list(CHURN_COLUMNS)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_sql_target_filter(spark):
+    from churnkit.operators.prepare import binary_target_rows
+
+    df = spark.createDataFrame([("a", "0"), ("b", "1"), ("c", " 1"), ("d", "1.0"), ("e", None),
+                                ("f", "x")], "uid string, target string")
+    assert sorted(r["uid"] for r in binary_target_rows(df, "target", "t").collect()) == ["a", "b"]
