@@ -213,3 +213,26 @@ def test_sql_target_filter(spark):
     df = spark.createDataFrame([("a", "0"), ("b", "1"), ("c", " 1"), ("d", "1.0"), ("e", None),
                                 ("f", "x")], "uid string, target string")
     assert sorted(r["uid"] for r in binary_target_rows(df, "target", "t").collect()) == ["a", "b"]
+
+
+def test_text_files_keep_line_order_across_splits(spark, scratch):
+    from churnkit.sources.text import read_series_files, read_text_lines
+
+    folder = os.path.join(scratch, "txt")
+    os.makedirs(folder)
+    lines = [f"{i} {i * 2}" for i in range(3000)]
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(os.path.join(folder, "b.txt"), "w") as fh:
+        fh.write("7 8\n9\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_text_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    a = sorted((r["line_no"], r["line"]) for r in got if r["file"].endswith("a.txt"))
+    assert a == list(enumerate(lines))
+    series = read_series_files(spark, os.path.join(folder, "a.txt"), os.path.join(folder, "b.txt"), "p")
+    ys = sorted((r["line_no"], r["line"]) for r in series.collect() if r["side"] == "y")
+    assert ys == [(0, "7 8"), (1, "9")]
