@@ -94,11 +94,25 @@ def train_gradient_descent(
     )[0]
 
 
-def _gradient_coef(kind: str, margin: Column, y: Column) -> Column:
+def _double(v: float) -> str:
+    """A double literal in Spark SQL that round-trips the Python float exactly."""
+    return f"({float(v)!r}D)"
+
+
+def _dot_sql(col: str, weights) -> str:
+    terms = " + ".join(f"{col}[{j}] * {_double(w)}" for j, w in enumerate(weights))
+    return f"(0.0D + {terms})" if terms else "0.0D"
+
+
+def _coef_sql(kind: str, margin: str) -> str:
+    """The per-row factor of the gradient: sigmoid(m) - y, or -s when s m < 1 for hinge."""
     if kind == LOGISTIC:
-        return sigmoid(margin) - y
-    s = F.lit(2.0) * y - F.lit(1.0)
-    return F.when(s * margin < F.lit(1.0), -s).otherwise(F.lit(0.0))
+        return f"(1.0D / (1.0D + exp(-{margin})) - y)"
+    return f"(CASE WHEN (2.0D * y - 1.0D) * {margin} < 1.0D THEN -(2.0D * y - 1.0D) ELSE 0.0D END)"
+
+
+def _log_loss_sql(margin: str) -> str:
+    return f"(log1p(exp(-abs({margin}))) + greatest({margin}, 0.0D) - y * {margin})"
 
 
 def train_gradient_descent_many(
@@ -141,14 +155,18 @@ def train_gradient_descent_many(
             active = [i for i in range(m) if running[i]]
             if not active:
                 break
-            aggs = [F.count(F.lit(1)).alias("n")]
+            # one projection computes each model's per-row coefficient, one aggregation sums
+            # it against every feature; both are SQL text, so a step is two calls to Spark
+            coefs, sums = ["x"], ["count(1) AS n"]
             for i in active:
-                margin = dot(x, w[i])
-                coef = _gradient_coef(kinds[i], margin, yc)
-                aggs += [F.sum(coef * x[j]).alias(f"g{i}_{j}") for j in range(width)]
+                margin = _dot_sql("x", w[i])
+                coefs.append(f"{_coef_sql(kinds[i], margin)} AS c{i}")
+                sums += [f"sum(c{i} * x[{j}]) AS g{i}_{j}" for j in range(width)]
                 if with_trace and kinds[i] == LOGISTIC and t > 1:
-                    aggs.append(F.sum(_log_loss(margin, yc)).alias(f"loss{i}"))
-            row = data.agg(*aggs).collect()[0].asDict()
+                    coefs.append(f"{_log_loss_sql(margin)} AS l{i}")
+                    sums.append(f"sum(l{i}) AS loss{i}")
+            coefs.append("y")
+            row = data.selectExpr(*coefs).selectExpr(*sums).collect()[0].asDict()
             n = row["n"]
             if n == 0:
                 break
