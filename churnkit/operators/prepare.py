@@ -48,11 +48,14 @@ def labeled_vectors(raw: DataFrame, label_col: str, feature_cols: Sequence[str],
     check_columns(raw, [key_col, label_col, *feature_cols])
     if label_col in feature_cols:
         raise ValueError("the label must not be among the features")
-    features = F.array(*[parse_decimal(F.col(c)) for c in feature_cols])
-    return (
-        raw.filter(binary_target(label_col))
-        .select(key_col, F.col(label_col).cast("double").alias("label"), features.alias("features"))
-        .filter(F.forall("features", lambda v: v.isNotNull()))
+    parsed = [parse_decimal(F.col(c)) for c in feature_cols]
+    # a conjunction of per-column checks compiles to generated code and is cheap to repeat
+    # when Catalyst pushes it towards the scan
+    usable = binary_target(label_col)
+    for p in parsed:
+        usable = usable & p.isNotNull()
+    return raw.filter(usable).select(
+        key_col, F.col(label_col).cast("double").alias("label"), F.array(*parsed).alias("features")
     )
 
 

@@ -7,6 +7,7 @@ not an error, when a side is constant.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -140,31 +141,35 @@ def rank_features(df: DataFrame, row_id: str, features_col: str) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, features_col: str, names: Sequence[str],
                        value_name: str = "pearson") -> DataFrame:
-    """Pairwise sample Pearson correlation of all dimensions in one aggregation.
+    """Pairwise sample Pearson correlation of all dimensions.
 
-    One row per ordered pair (feature_a, feature_b), diagonal included; null where either side
-    is constant. The upper triangle is aggregated once and mirrored.
+    Two passes: the per-dimension means and sample deviations (``width`` numbers each, brought
+    to the driver), then one aggregation of the sums of products of standardized values, which
+    are the correlations times n-1. Centering first keeps the sums accurate for features with
+    large means. One row per ordered pair (feature_a, feature_b), diagonal included; null where
+    either side is constant.
     """
-    f = F.col(features_col)
     d = len(names)
-    cells = []
+    moments = column_stats(df, features_col, d).orderBy("feature_index").collect()
+    means = [r["mean"] for r in moments]
+    stds = [math.sqrt(r["variance"]) if r["variance"] else 0.0 for r in moments]
+    n = moments[0]["n_rows"] if moments else 0
+    f = F.col(features_col)
+    z = df.select(*[((f[j] - F.lit(means[j])) / F.lit(stds[j])).alias(f"z{j}")
+                    for j in range(d) if stds[j] > 0])
+    live = [j for j in range(d) if stds[j] > 0]
+    pairs = [(a, b) for i, a in enumerate(live) for b in live[i:]]
+    sums = (z.agg(*[F.sum(F.col(f"z{a}") * F.col(f"z{b}")).alias(f"s{a}_{b}") for a, b in pairs])
+            .collect()[0].asDict() if pairs and n > 1 else {})
+    rows = []
     for a in range(d):
-        for b in range(a, d):
-            cells.append(
-                F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                         pearson(f[a], f[b]).alias("r"))
-            )
-    tri = df.agg(F.array(*cells).alias("s")).select(F.inline("s"))
-    diag_fix = F.when((F.col("a") == F.col("b")) & F.col("r").isNotNull(), F.lit(1.0)).otherwise(
-        F.col("r")
-    )
-    tri = tri.withColumn("r", diag_fix)
-    mirrored = tri.filter(F.col("a") != F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "r"
-    )
-    name_map = F.create_map(*[v for j, n in enumerate(names) for v in (F.lit(j), F.lit(n))])
-    return tri.unionByName(mirrored).select(
-        name_map[F.col("a")].alias("feature_a"),
-        name_map[F.col("b")].alias("feature_b"),
-        F.col("r").alias(value_name),
+        for b in range(d):
+            lo, hi = min(a, b), max(a, b)
+            if stds[a] > 0 and stds[b] > 0 and n > 1:
+                r = 1.0 if a == b else sums[f"s{lo}_{hi}"] / (n - 1)
+            else:
+                r = None
+            rows.append((names[a], names[b], r))
+    return df.sparkSession.createDataFrame(
+        rows, f"feature_a string, feature_b string, {value_name} double"
     )
