@@ -38,3 +38,9 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, job, query, key):
     df = job(spark, sf001)
     assert assert_same_rows(df, sf001, query, key) > 0
+
+
+def test_batch_hourly_counts_match_sql(spark, sf001):
+    df = request_jobs.hourly_request_counts(spark, sf001)
+    assert assert_same_rows(df, sf001, request_sql.STREAM_HOURLY_REQUEST_COUNTS_SQL,
+                            ["hour_start"]) > 0
