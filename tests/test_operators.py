@@ -15,6 +15,7 @@ from churnkit.sources.libsvm import classify_lines
 
 
 def test_parse_decimal(spark):
+    # values made up for this test, malformed ones on purpose
     cases = [
         (" 12 ", 12.0, "parsed"), ("3.50 ", 3.5, "parsed"), ("\t7", 7.0, "parsed"),
         ("-1e3", -1000.0, "parsed"), ("+.5", 0.5, "parsed"), ("1,234.50", None, "malformed"),
@@ -34,6 +35,7 @@ def test_parse_decimal(spark):
 
 
 def test_classify_libsvm_lines(spark):
+    # lines made up for this test, several deliberately broken
     lines = [
         (1, "1.0 1:2 3:0.5", "valid", [2.0, 0.0, 0.5] + [0.0] * 9),
         (2, "0 12:1", "valid", [0.0] * 11 + [1.0]),
@@ -71,7 +73,8 @@ def test_classify_libsvm_lines(spark):
     ([170, 150, 210, 180, 160], [180, 165, 190, 168, 172], 0.8171759569273293, 0.7),
 ])
 def test_series_correlations_golden(spark, scratch, xs, ys, pearson, spearman):
-    # split each series over two lines to exercise line ordering
+    # series rows made up for this test (pair q has a non-number, pair r unequal sides);
+    # pair p is split over two lines to exercise line ordering
     rows = [
         (1, "p", "x", 1, " ".join(str(v) for v in xs[len(xs) // 2:])),
         (2, "p", "x", 0, "  ".join(str(v) for v in xs[: len(xs) // 2])),
@@ -210,6 +213,7 @@ def test_csv_export_round_trip(spark, sf001, scratch):
 def test_sql_target_filter(spark):
     from churnkit.operators.prepare import binary_target_rows
 
+    # label texts made up for this test
     df = spark.createDataFrame([("a", "0"), ("b", "1"), ("c", " 1"), ("d", "1.0"), ("e", None),
                                 ("f", "x")], "uid string, target string")
     assert sorted(r["uid"] for r in binary_target_rows(df, "target", "t").collect()) == ["a", "b"]

@@ -51,6 +51,7 @@ def test_score_stream_keeps_first_arrival_once(spark, scratch):
     t0 = datetime.datetime(2018, 7, 1, 0, 0, 0)
     hour = datetime.timedelta(hours=1)
     schema = "request_id bigint, uid string, sent_at timestamp, received_at timestamp, features array<double>"
+    # requests made up for this test: a retry, a copy, and three malformed feature vectors
     ok = [1.0] * 12
     first = [(1, "u1", t0, t0, ok), (2, "u2", t0, t0 + 30 * hour, ok), (3, "u3", t0, t0, None)]
     later = [(1, "u1", t0, t0 + 2 * hour, ok), (1, "u1", t0, t0 + 2 * hour, ok),
