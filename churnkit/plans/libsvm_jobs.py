@@ -6,6 +6,7 @@ so a repeated line counts each time and only well-formed lines are used.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -280,7 +281,12 @@ def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout_report(scored: DataFrame, models_col: str, score_col: str) -> DataFrame:
-    """Per model: n_test, accuracy, 0/1-prediction areas and raw-score areas (fractions)."""
+    """Per model: n_test, accuracy, 0/1-prediction areas and raw-score areas (fractions).
+
+    The scored test rows are persisted, so every model scores them once and all metrics read
+    the same rows.
+    """
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     long = scored.select(
         models_col, "label", "prediction",
         F.explode(F.array(
