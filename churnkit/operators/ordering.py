@@ -3,8 +3,8 @@
 Ranks, ROC and precision-recall curves and token positions all need, for each row, the sum of
 some counts over the rows that come before it in an order. A window partitioned only by the
 group key sends a whole group to one task, which fails when one key holds a large share of
-the data. ``running_totals`` first measures the largest group. Groups that fit in one task use
-a plain window. Otherwise rows are range-partitioned on (key, order) into contiguous buckets,
+the data. ``running_totals`` materialises its (already reduced) input once and measures the
+largest group. Groups that fit in one task use a plain window. Otherwise rows are range-partitioned on (key, order) into contiguous buckets,
 the bucket is materialised with a reliable checkpoint (so a retried task sees the same
 buckets), per-bucket totals (at most buckets + keys rows) are turned into offsets, and each row
 adds its bucket offset to a running sum inside its bucket.
@@ -38,6 +38,11 @@ def running_totals(
     """
     keys = list(keys)
     order_col = F.col(order).desc() if descending else F.col(order).asc()
+    # the input (already reduced to one row per order value) is materialised once in the shared
+    # checkpoint folder: the size check and the totals then read it instead of recomputing its
+    # lineage, and a lost executor cannot change what either of them sees
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     if keys:
         largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     else:
@@ -52,8 +57,9 @@ def running_totals(
         return out
 
     spark = df.sparkSession
-    checkpoint_root(spark)
     n_buckets = buckets or max(shuffle_partitions(spark), 1)
+    # range partitioning of a checkpointed input samples the same rows on every attempt, and
+    # the bucket ids are materialised so offsets and rows agree
     ranged = (
         df.repartitionByRange(n_buckets, *[F.col(k) for k in keys], order_col)
         .withColumn("_bucket", F.spark_partition_id())

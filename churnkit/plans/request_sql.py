@@ -55,7 +55,7 @@ SELECT uid, arg_max(request_id, (sent_at, request_id)) AS request_id, max(sent_a
 FROM outcomes WHERE status = 'ok' GROUP BY uid"""
 
 STREAM_HOURLY_REQUEST_COUNTS_SQL = f"""WITH {ARRIVALS_CTE}
-SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS hour_start, sum(n_rows)::BIGINT AS n_rows,
+SELECT to_timestamp(floor(epoch(sent_at) / 3600) * 3600) AS hour_start, sum(n_rows)::BIGINT AS n_rows,
   count(*)::BIGINT AS n_requests,
   count(*) FILTER (WHERE epoch_us(first_received) - epoch_us(sent_at) > 3600000000)::BIGINT AS n_late,
   count(*) FILTER (WHERE n_rows > 1)::BIGINT AS n_retried
