@@ -231,7 +231,7 @@ def logistic_lbfgs_job(spark: SparkSession, data_dir: str,
     train, test = _split(ex, 0.6)
     fitted = classifiers.fit_logistic_lbfgs(train)
     path = model_dir or work_dir(spark, "lbfgs-model")
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     reloaded = LogisticRegressionModel.load(path)
     scored = classifiers.score_with_ml_model(reloaded, test)
     row = scored.agg(
@@ -401,5 +401,5 @@ def decision_tree_structure(spark: SparkSession, data_dir: str,
     """The fitted tree as rules, read back from the saved model's node table."""
     _, model, _ = decision_tree_model(spark, data_dir)
     path = model_dir or work_dir(spark, "tree-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return classifiers.tree_nodes(spark, path)

@@ -22,8 +22,24 @@ def parquet_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Replace the output of one micro-batch; replays of the same batch overwrite it."""
-    df.write.mode("overwrite").parquet(os.path.join(table_dir, f"{BATCH_COL}={batch_id}"))
+    """Write the output of one micro-batch exactly once.
+
+    A replay of a batch whose output was committed (its folder holds Spark's ``_SUCCESS``
+    marker) writes nothing. An attempt that failed before committing left only a hidden
+    ``_temporary`` folder, which readers ignore, so the replay appends the batch afresh.
+    Nothing is ever deleted.
+    """
+    path = os.path.join(table_dir, f"{BATCH_COL}={batch_id}")
+    if _exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
+        return
+    df.write.mode("append").parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:

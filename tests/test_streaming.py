@@ -38,12 +38,13 @@ def test_word_count_stream_survives_restart(spark, scratch):
     assert got == expected
 
 
-def test_replayed_batch_replaces_its_output(spark, scratch):
+def test_replayed_batch_writes_once(spark, scratch):
     table = os.path.join(scratch, "t")
     df = spark.createDataFrame([("a", 1)], "word string, count bigint")
     write_batch(df, table, 0)
     write_batch(df, table, 0)
-    assert spark.read.parquet(table).count() == 1
+    write_batch(df, table, 1)
+    assert spark.read.parquet(table).count() == 2
 
 
 def test_score_stream_keeps_first_arrival_once(spark, scratch):
