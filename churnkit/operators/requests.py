@@ -16,12 +16,20 @@ OK = "ok"
 
 
 def first_arrivals(requests: DataFrame) -> DataFrame:
-    """One row per request_id: uid, sent_at, features, first_received, n_rows."""
+    """One row per request_id: uid, sent_at, features, first_received, n_rows.
+
+    Each field is its own ``min_by`` over the arrival time (every copy of a request carries the
+    same content), so a job that needs only some fields lets Catalyst drop the others from the
+    aggregation and from the scan.
+    """
+    received = F.col("received_at")
     return requests.groupBy("request_id").agg(
-        F.min_by(F.struct("uid", "sent_at", "features"), F.col("received_at")).alias("r"),
-        F.min("received_at").alias("first_received"),
+        F.min_by("uid", received).alias("uid"),
+        F.min_by("sent_at", received).alias("sent_at"),
+        F.min_by("features", received).alias("features"),
+        F.min(received).alias("first_received"),
         F.count(F.lit(1)).alias("n_rows"),
-    ).select("request_id", "r.uid", "r.sent_at", "r.features", "first_received", "n_rows")
+    )
 
 
 def request_status(features: Column, width: int) -> Column:
