@@ -16,7 +16,7 @@ from churnkit.operators import classifiers, linear, metrics, prepare, selection,
 from churnkit.operators.scaling import fit_standardizer
 from churnkit.operators.split import split_column
 from churnkit.plans.libsvm_jobs import compare_linear_models
-from churnkit.session import read_table, work_dir
+from churnkit.session import checkpoint_root, read_table, work_dir
 from churnkit.sources import libsvm
 
 # Column names of the first export, in file order.
@@ -156,11 +156,13 @@ def pearson_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of mean ranks for every pair of monthly features."""
+    checkpoint_root(spark)
+    # row ids are materialised once so every use of a row (exploded, ranked, reassembled)
+    # sees the same id even if a task is retried
     vecs = monthly_labeled_vectors(spark, data_dir).withColumn(
         "_row", F.monotonically_increasing_id()
-    )
-    checkpointed = vecs.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else vecs
-    ranked = stats.rank_features(checkpointed, "_row", "features")
+    ).checkpoint(eager=True)
+    ranked = stats.rank_features(vecs, "_row", "features")
     return stats.correlation_matrix(ranked, "features", MONTHLY_FEATURES, "spearman")
 
 
