@@ -6,13 +6,13 @@ from churnkit.plans.libsvm_sql import NUMBER
 
 TOKENS_CTE = rf"""
 line_toks AS (
-  SELECT pair_name, side, line_no,
+  SELECT pair_name, side, line_no, line_id,
     list_filter(string_split_regex(line, '[ ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || ']+'),
                 lambda t: t <> '') AS toks
   FROM series_lines
 ),
 line_off AS (
-  SELECT *, coalesce(sum(len(toks)) OVER (PARTITION BY pair_name, side ORDER BY line_no
+  SELECT *, coalesce(sum(len(toks)) OVER (PARTITION BY pair_name, side ORDER BY line_no, line_id
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
   FROM line_toks
 ),

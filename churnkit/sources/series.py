@@ -1,6 +1,7 @@
 """Numeric series written as text lines, flattened into ordered values.
 
-Each line belongs to a pair and a side ('x' or 'y') and has a line number. Tokens are runs of
+Each line belongs to a pair and a side ('x' or 'y') and has a line number (ties broken by the
+line id). Tokens are runs of
 characters other than ASCII white space; a token's position counts the tokens of all earlier
 lines of its pair and side (running totals that stay correct when one pair is very large) plus
 its place in its line.
@@ -17,10 +18,12 @@ from churnkit.operators.ordering import running_totals
 
 def series_tokens(lines: DataFrame) -> DataFrame:
     """pair_name, side, pos, token, value (null unless a finite decimal number)."""
+    # line_id breaks ties between lines that share a line number
     per_line = lines.select(
-        "pair_name", "side", "line_no", non_blank_tokens(F.col("line")).alias("toks")
+        "pair_name", "side", F.struct("line_no", "line_id").alias("_order"),
+        non_blank_tokens(F.col("line")).alias("toks"),
     ).withColumn("n", F.size("toks"))
-    offsets = running_totals(per_line, ["pair_name", "side"], "line_no", ["n"])
+    offsets = running_totals(per_line, ["pair_name", "side"], "_order", ["n"])
     return offsets.select(
         "pair_name", "side", "n_before", F.posexplode("toks").alias("i", "token")
     ).select(
