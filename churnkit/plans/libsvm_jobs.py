@@ -91,7 +91,7 @@ def logistic_gd_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_model(spark: SparkSession, data_dir: str):
-    data, scaler = _standardized(spark, data_dir)
+    data, _ = _standardized(spark, data_dir)
     model = linear.train_gradient_descent(data, linear.HINGE, steps=20, width=WIDTH)
     return data, model
 
@@ -131,7 +131,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(batch_predict(spark, data_dir))
 
 
-def _two_areas(scored: DataFrame) -> tuple:
+def _two_areas(scored: DataFrame):
     """Areas with probability and with the 0/1 prediction as score, in one pass."""
     long = scored.select(
         "label",
@@ -145,11 +145,11 @@ def _two_areas(scored: DataFrame) -> tuple:
     def get(by: str, col: str):
         return rows[by][col] if by in rows else None
 
-    return get, rows
+    return get
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    get, _ = _two_areas(batch_predict(spark, data_dir))
+    get = _two_areas(batch_predict(spark, data_dir))
     return spark.createDataFrame(
         [(get("score", "area_under_roc"), get("prediction", "area_under_roc"))],
         "roc_score double, roc_prediction double",
@@ -157,7 +157,7 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
-    get, _ = _two_areas(batch_predict(spark, data_dir))
+    get = _two_areas(batch_predict(spark, data_dir))
     return spark.createDataFrame(
         [(get("score", "area_under_pr"), get("prediction", "area_under_pr"))],
         "pr_score double, pr_prediction double",
