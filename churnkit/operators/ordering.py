@@ -29,7 +29,7 @@ def running_totals(
     order: str,
     sums: Sequence[str],
     descending: bool = False,
-    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    max_rows_per_task: int | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
     """Add ``<s>_before`` for each column in ``sums``: its total over earlier rows of the group.
@@ -37,6 +37,8 @@ def running_totals(
     ``(keys, order)`` must be unique in ``df``; reduce ties to one row per order value first.
     """
     keys = list(keys)
+    if max_rows_per_task is None:
+        max_rows_per_task = MAX_ROWS_PER_TASK
     order_col = F.col(order).desc() if descending else F.col(order).asc()
     # the input (already reduced to one row per order value) is materialised once in the shared
     # checkpoint folder: the size check and the totals then read it instead of recomputing its
