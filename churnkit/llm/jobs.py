@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.decontaminate import find_benchmark_text
+from churnkit.llm.html_text import extract_main_text, train_block_tree
 from churnkit.llm.packing import pack_documents
+from churnkit.llm.quality_rules import judged_statistics, rules_from_labels
 from churnkit.llm.sequence_files import read_documents, write_sequences
 from churnkit.llm.shared import read
+from churnkit.llm.toxicity import chain_probabilities, train_chain
+from churnkit.llm.url_filter import RULES, judge_urls, labelled_urls, train_url_model
 from churnkit.session import work_dir
 
 
@@ -37,3 +41,40 @@ def sequence_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token sequences in Arrow files, and list what the files hold."""
     folder = work_dir(spark, "sequences")
     return read_documents(write_sequences(read(spark, data_dir, "documents"), folder), folder)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether the learned quality rules keep it."""
+    docs = read(spark, data_dir, "documents")
+    rules = rules_from_labels(docs, read(spark, data_dir, "labels"))
+    judged = docs.select("doc_id", judged_statistics(F.col("text"), rules).alias("j"))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *(F.col(f"j.statistics.{c}") for c in base), "j.base_failed", "j.kept")
+
+
+#: What the labels table judges, in the order of the chain: low quality, then toxicity.
+LABEL_CATEGORIES = ["low_quality", "toxic"]
+
+
+def label_categories(labels: DataFrame) -> DataFrame:
+    """The labels table with a 0/1 column per category."""
+    return labels.select("doc_id", (F.col("quality") == 0).cast("int").alias("low_quality"), F.col("toxic"))
+
+
+def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each category for every document, and whether it is toxic."""
+    docs = read(spark, data_dir, "documents")
+    chain = train_chain(docs, label_categories(read(spark, data_dir, "labels")), LABEL_CATEGORIES)
+    scored = docs.select("doc_id", chain_probabilities(F.col("text"), chain).alias("p"))
+    return scored.select("doc_id", (F.col("p.toxic") > 0.5).alias("toxic"), F.col("p.toxic").alias("p_toxic"), F.col("p.low_quality").alias("p_low_quality"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or else by its spelling."""
+    return judge_urls(read(spark, data_dir, "pages"), train_url_model(labelled_urls(spark)), RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    texts = extract_main_text(read(spark, data_dir, "pages"), train_block_tree(spark))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -8,6 +8,9 @@ running text.
 from __future__ import annotations
 
 import os
+from array import array
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark import Broadcast
@@ -28,6 +31,18 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+class LetterTable(dict):
+    """For ``str.translate``: how the vocabulary spells a letter, asked once per letter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(chr(letter))
+        self[letter] = "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        return self[letter]
+
+
 class TextEncoder:
     """Encodes UTF-8 texts into little-endian unsigned 16-bit ids, closed by ``end_id``."""
 
@@ -36,38 +51,41 @@ class TextEncoder:
         together, apart = self._ids("one  two\n"), self._ids("one") + self._ids("two")
         if together != apart or self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("needs a vocabulary of at most 65,536 ids that drops white space")
-        self.end = np.array([end_id], "<u2").tobytes()
+        self.end = array("H", [end_id]).tobytes()
+        self.letters = LetterTable(self.tokenizer)
         self.known: dict[bytes, bytes] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _piece(self, piece: str) -> list[int]:
-        if piece not in self.pieces:
-            self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
-        return self.pieces[piece]
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            tokens = self.tokenizer.model.tokenize(piece)
+            ids = self.pieces[piece] = array("H", [t.id for t in tokens]).tobytes()
+        return ids
 
     def _word(self, word: bytes) -> bytes:
-        if word.isalpha() and word.isascii():
-            ids = self._piece(word.decode().lower())
-        elif b"<|" in word:  # may hold a special token
-            ids = self._ids(word.decode())
-        else:
-            plain = self.tokenizer.normalizer.normalize_str(word.decode())
-            split = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)
-            ids = [i for piece, _ in split for i in self._piece(piece)]
-        return np.array(ids, "<u2").tobytes()
+        text = word.decode()
+        letters = text.rstrip(punctuation)
+        if letters.lower().isalpha() and is_normalized("NFC", letters):  # the common case
+            return self._piece(letters.translate(self.letters)) + self._piece(text[len(letters):])
+        if "<|" in text:  # may hold a special token
+            return array("H", self._ids(text)).tobytes()
+        plain = self.tokenizer.normalizer.normalize_str(text)
+        return b"".join(self._piece(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
 
     def encode(self, text: bytes | None) -> np.ndarray:
         """Ids of a whole text with the end id; a null text has the end id alone."""
         words = text.split() if text else []
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            self.pieces.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self._word(word)
-        return np.frombuffer(b"".join([*map(self.known.__getitem__, words), self.end]), "<u2")
+            self.pieces = {"": b""}
+        known = self.known
+        for word in set(words).difference(known):
+            known[word] = self._word(word)
+        return np.frombuffer(b"".join([*map(known.__getitem__, words), self.end]), "<u2")
 
 
 _encoders: dict[tuple[int, int], TextEncoder] = {}
