@@ -11,6 +11,7 @@ from churnkit.llm.packing import pack_documents
 from churnkit.llm.quality_rules import judged_statistics, rules_from_labels
 from churnkit.llm.sequence_files import read_documents, write_sequences
 from churnkit.llm.shared import read
+from churnkit.llm.similarity_join import join_similar
 from churnkit.llm.toxicity import chain_probabilities, train_chain
 from churnkit.llm.url_filter import RULES, judge_urls, labelled_urls, train_url_model
 from churnkit.session import work_dir
@@ -78,3 +79,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     texts = extract_main_text(read(spark, data_dir, "pages"), train_block_tree(spark))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class and number of similar documents of every document."""
+    return join_similar(read(spark, data_dir, "documents"))
