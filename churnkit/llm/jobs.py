@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.llm.context_tree import score_texts
 from churnkit.llm.decontaminate import find_benchmark_text
 from churnkit.llm.html_text import extract_main_text, train_block_tree
 from churnkit.llm.packing import pack_documents
@@ -84,3 +85,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of similar documents of every document."""
     return join_similar(read(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under the context-tree model."""
+    return score_texts(read(spark, data_dir, "documents"))
