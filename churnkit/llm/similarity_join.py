@@ -27,7 +27,9 @@ SHINGLE_WORDS = 5
 POSITIONS = 64
 #: Sets compared pairwise at once.
 BUCKET = 200
-#: Splits after which a bucket's sets are almost all alike.
+#: A bucket that keeps this share of its members when split holds similar sets: it is compared in
+#: random parts, which later runs deal anew, until they are all linked.
+ALIKE = 0.75
 MAX_SPLITS = 8
 #: Sets of one component compared exactly in one task.
 BLOCK = 500
@@ -147,20 +149,21 @@ def component_of(alike: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 def sketch_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Links between ``sets`` (node, sketch) whose sketches are similar, from repeated runs."""
     runs = F.lit(list(range(runs_needed(similarity, recall)))).cast("array<long>")
-    waiting = split_paths(sets.withColumn("path", F.explode(runs)))
+    waiting = split_paths(sets.withColumn("path", F.explode(runs)).withColumn("before", F.lit(None).cast("long")))
     links = []
     for split in range(MAX_SPLITS):
-        paths = materialise(waiting.select("path", "node"), "paths")
-        sizes = paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        paths = materialise(waiting.select("path", "node", "before"), "paths")
+        sizes = materialise(paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "path-sizes")
         rows = paths.join(sizes, "path").join(sets, "node")
-        last = split == MAX_SPLITS - 1
-        parts = F.pmod(F.xxhash64("path", "node"), F.ceil(F.col("size") / BUCKET)) if last else F.lit(0)
-        small = rows if last else rows.where(F.col("size") <= BUCKET)
-        buckets = small.groupBy("path", parts.alias("part")).agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+        alike = F.lit(split == MAX_SPLITS - 1) | F.coalesce(F.col("size") >= ALIKE * F.col("before"), F.lit(False))
+        done = (F.col("size") <= BUCKET) | alike
+        part = F.pmod(F.xxhash64("path", "node"), F.ceil(F.col("size") / BUCKET))
+        members = F.collect_list(F.struct("node", "sketch")).alias("members")
+        buckets = rows.where(done).groupBy("path", part.alias("part")).agg(members)
         links.append(materialise(similar_in_buckets(buckets, similarity).distinct(), "sketch-links"))
-        if not sizes.where(F.col("size") > BUCKET).take(1):
+        if split == MAX_SPLITS - 1 or not sizes.where(F.col("size") > BUCKET).take(1):
             break
-        waiting = split_paths(rows.where(F.col("size") > BUCKET).select("path", "node", "sketch"))
+        waiting = split_paths(rows.where(~done).select("path", "node", "sketch", F.col("size").alias("before")))
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
