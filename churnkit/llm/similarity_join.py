@@ -204,7 +204,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFr
             has[row[part], column[part] - start] = 1
             common += has @ has.T
         alike = common * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-3
-        if own.min() != own.max():  # two blocks: pairs within each are counted elsewhere
+        if table.column("low")[0] != table.column("high")[0]:  # pairs within a block are counted elsewhere
             alike &= own[:, None] != own
         np.fill_diagonal(alike, False)
         links = alike @ copies
