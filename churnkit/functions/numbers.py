@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 # vertical tab.
 ASCII_WHITESPACE = " \t\n\r\f\u000b"
 
-# A finite decimal number with optional sign, fraction and exponent (Java regex; \d is ASCII).
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# A finite decimal number with optional sign, fraction and exponent (Java regex; \d is ASCII, and
+# \z is the very end, where $ would also match before a last line break).
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Runs of ASCII white space; Java's \s without UNICODE_CHARACTER_CLASS is exactly that set.
 WHITESPACE_RUN = r"\s+"

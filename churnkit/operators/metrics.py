@@ -155,10 +155,8 @@ def binned_roc(df: DataFrame, label_col: str = "label", score_col: str = "score"
     binned = Bucketizer(splits=splits, inputCol="s", outputCol="bin",
                         handleInvalid="keep").transform(scored)
     areas = curve_areas(binned, (), "label", "bin")
-    return areas.select(
-        F.col("area_under_roc").alias("roc_binned"),
-        F.lit(len(splits) - 1).cast("int").alias("n_bins"),
-    )
+    used = binned.agg(F.count_distinct("bin").cast("int").alias("n_bins"))  # bins that hold scores
+    return areas.select(F.col("area_under_roc").alias("roc_binned")).join(used)
 
 
 def as_percent(col: str) -> F.Column:

@@ -3,11 +3,10 @@
 Ranks, ROC and precision-recall curves and token positions all need, for each row, the sum of
 some counts over the rows that come before it in an order. A window partitioned only by the
 group key sends a whole group to one task, which fails when one key holds a large share of
-the data. ``running_totals`` materialises its (already reduced) input once and measures the
-largest group. Groups that fit in one task use a plain window. Otherwise rows are range-partitioned on (key, order) into contiguous buckets,
-the bucket is materialised with a reliable checkpoint (so a retried task sees the same
-buckets), per-bucket totals (at most buckets + keys rows) are turned into offsets, and each row
-adds its bucket offset to a running sum inside its bucket.
+the data. ``running_totals`` materialises its (already reduced) input once, range-partitions it on
+(key, order) into contiguous buckets, materialises those with a reliable checkpoint (so a retried
+task sees the same buckets), turns per-bucket totals (at most buckets + keys rows) into offsets,
+and adds to each row's bucket offset a running sum inside its bucket.
 """
 
 from __future__ import annotations
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 
 from churnkit.session import checkpoint_root, shuffle_partitions
 
-# Largest group, in rows, that a single task may sort for a running sum.
-MAX_ROWS_PER_TASK = 4_000_000
+# Rows that one task sorts for a running sum, about; more rows make more buckets.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def running_totals(
@@ -29,7 +28,6 @@ def running_totals(
     order: str,
     sums: Sequence[str],
     descending: bool = False,
-    max_rows_per_task: int | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
     """Add ``<s>_before`` for each column in ``sums``: its total over earlier rows of the group.
@@ -37,29 +35,14 @@ def running_totals(
     ``(keys, order)`` must be unique in ``df``; reduce ties to one row per order value first.
     """
     keys = list(keys)
-    if max_rows_per_task is None:
-        max_rows_per_task = MAX_ROWS_PER_TASK
     order_col = F.col(order).desc() if descending else F.col(order).asc()
     # the input (already reduced to one row per order value) is materialised once in the shared
-    # checkpoint folder: the size check and the totals then read it instead of recomputing its
+    # checkpoint folder: the count and the totals then read it instead of recomputing its
     # lineage, and a lost executor cannot change what either of them sees
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    if keys:
-        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    else:
-        largest = df.count()
-    if largest <= max_rows_per_task:
-        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        out = df
-        for s in sums:
-            out = out.withColumn(f"{s}_before", F.coalesce(F.sum(s).over(w), F.lit(0)))
-        return out
-
     spark = df.sparkSession
-    n_buckets = buckets or max(shuffle_partitions(spark), 1)
+    checkpoint_root(spark)
+    df = df.checkpoint(eager=True)
+    n_buckets = buckets or max(shuffle_partitions(spark), df.count() // ROWS_PER_BUCKET + 1)
     # range partitioning of a checkpointed input samples the same rows on every attempt, and
     # the bucket ids are materialised so offsets and rows agree
     ranged = (

@@ -18,12 +18,14 @@ from churnkit.operators.ordering import running_totals
 
 def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson correlation; null when either side is constant or has under two rows."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    # rounding leaves a constant side a tiny deviation, so its extremes decide
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
 
 
 def _variance(x: Column) -> Column:
-    # Sample variance; one row gives 0 rather than null.
-    return F.when(F.count(x) == 1, F.lit(0.0)).otherwise(F.var_samp(x))
+    # Sample variance; one row or equal values give exactly 0.
+    return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(F.var_samp(x))
 
 
 def column_stats(df: DataFrame, features_col: str, width: int,

@@ -197,11 +197,12 @@ def _profile_export(spark: SparkSession, data_dir: str, source: str, correlation
     failures.write.mode("errorifexists").parquet(f"{path}/quarantine")
     vecs = prepare.labeled_vectors(raw, label, features).persist(StorageLevel.MEMORY_AND_DISK)
     libsvm.write_libsvm(vecs, f"{path}/libsvm")
+    dropped = raw.filter(~prepare.binary_target(label) | F.col(label).isNull())
+    dropped.agg(F.count("*").alias("n_rows")).write.parquet(f"{path}/dropped_for_target")
     if reports is not None:
         reports["export_dir"] = path
         reports["quarantine"] = spark.read.parquet(f"{path}/quarantine")
-        reports["dropped_for_target"] = raw.filter(~prepare.binary_target(label)
-                                                   | F.col(label).isNull()).count()
+        reports["dropped_for_target"] = spark.read.parquet(f"{path}/dropped_for_target").first()[0]
     width = len(features)
     profile = stats.column_stats(vecs, "features", width, features)
     if correlation == "pearson":

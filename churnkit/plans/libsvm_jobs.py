@@ -359,12 +359,16 @@ def compare_linear_models(train: DataFrame, test: DataFrame, width: int,
     )
 
 
+def _report_variances(examples: DataFrame, path: str) -> None:
+    """Write the variance of every dimension to the ``variances`` folder of ``path``."""
+    stats.vector_variance(examples, "features", WIDTH).write.parquet(f"{path}/variances")
+
+
 def linear_model_comparison_job(spark: SparkSession, data_dir: str,
-                                reports: dict | None = None) -> DataFrame:
+                                out_dir: str | None = None) -> DataFrame:
     """Standardize with training statistics, split 70/30, compare three linear models."""
     ex = valid_examples(spark, data_dir)
-    if reports is not None:
-        reports["variances"] = stats.vector_variance(ex, "features", WIDTH)
+    _report_variances(ex, out_dir or work_dir(spark, "training-report"))
     train, test = _split(ex, 0.7)
     scaler = fit_standardizer(train, "features", WIDTH)
     return compare_linear_models(scaler.transform(train), scaler.transform(test), WIDTH,
@@ -380,11 +384,10 @@ def decision_tree_model(spark: SparkSession, data_dir: str):
 
 
 def decision_tree_job(spark: SparkSession, data_dir: str,
-                      reports: dict | None = None) -> DataFrame:
+                      out_dir: str | None = None) -> DataFrame:
     """Entropy tree of depth 4 on standardized rows; holdout accuracy and 0/1 areas."""
     ex, model, test = decision_tree_model(spark, data_dir)
-    if reports is not None:
-        reports["variances"] = stats.vector_variance(ex, "features", WIDTH)
+    _report_variances(ex, out_dir or work_dir(spark, "training-report"))
     scored = classifiers.score_with_ml_model(model, test).withColumn(
         "prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)
     ).withColumn("model", F.lit("decision_tree"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import requests
 from churnkit.operators.linear import LinearModel
 from churnkit.plans.libsvm_jobs import holdout_model
-from churnkit.session import read_table, work_dir
+from churnkit.session import path_exists, read_table, work_dir
 
 WIDTH = 12
 
@@ -27,8 +27,12 @@ def scoring_model(spark: SparkSession, data_dir: str) -> LinearModel:
 
 
 def score_new_records(spark: SparkSession, data_dir: str,
-                      model: LinearModel | None = None) -> DataFrame:
+                      model: LinearModel | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score the first arrival of every request; those that are not ok are also set aside in the
+    ``quarantine`` folder of ``out_dir``."""
     model = model or scoring_model(spark, data_dir)
+    path = out_dir or work_dir(spark, "scored-requests")
+    request_quarantine(spark, data_dir).write.parquet(f"{path}/quarantine")
     return requests.score_requests(arrivals(spark, data_dir), model, WIDTH)
 
 
@@ -44,17 +48,22 @@ def latest_score_per_customer(spark: SparkSession, data_dir: str,
                               table_dir: str | None = None) -> DataFrame:
     """Merge the valid scores into a table keyed by uid (newest sent_at wins) and return it.
 
-    The table lives in a folder; an existing table there is merged with the new scores and the
-    result is written as a new version beside it.
+    The table lives in a folder of versions: the newest complete one is read, merged with the new
+    scores, and written as the next, so a reader never sees half a table.
     """
     scored = score_new_records(spark, data_dir).filter(F.col("status") == requests.OK)
     path = table_dir or work_dir(spark, "latest-scores")
     schema = "uid string, request_id bigint, sent_at timestamp, probability double, " \
              "prediction double"
-    current = spark.createDataFrame([], schema)
-    merged = requests.merge_latest(current, scored)
-    merged.write.mode("errorifexists").parquet(f"{path}/v1")
-    return spark.read.parquet(f"{path}/v1")
+    newest, following = None, 1
+    while path_exists(spark, f"{path}/v{following}"):
+        if path_exists(spark, f"{path}/v{following}/_SUCCESS"):  # else an unfinished attempt
+            newest = f"{path}/v{following}"
+        following += 1
+    current = (spark.read.schema(schema).parquet(newest) if newest
+               else spark.createDataFrame([], schema))
+    requests.merge_latest(current, scored).write.parquet(f"{path}/v{following}")
+    return spark.read.parquet(f"{path}/v{following}")
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

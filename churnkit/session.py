@@ -16,22 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``, spread over the session's cores."""
-    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow input over the session's cores before row-heavy work.
-
-    A small table stored as one file is read as a single partition, so parsing it would use one
-    core. When the input has fewer partitions than the default parallelism it is repartitioned
-    (Spark sorts before a round-robin repartition, so retries see the same rows); a large input
-    already has many partitions and is left as it is, adding no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -59,3 +45,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -19,8 +19,8 @@ from churnkit.functions.vectors import to_vector
 from churnkit.functions.numbers import DECIMAL_PATTERN
 
 LINE_TRIM = " \t\r"
-_NUMBER_BODY = DECIMAL_PATTERN[1:-1]
-_PAIR_PATTERN = rf"^\d+:{_NUMBER_BODY}$"
+_NUMBER_BODY = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
+_PAIR_PATTERN = rf"^\d+:{_NUMBER_BODY}\z"
 
 
 def _finite(v: Column) -> Column:
@@ -64,7 +64,7 @@ def _reason(text: Column, width: int) -> Column:
     def step(acc, s):
         broken = (
             F.when(~s["ok"], F.lit("token is not index:number"))
-            .when((s["i"] < 1) | (s["i"] > width), F.lit(f"index outside 1..{width}"))
+            .when(s["i"].isNull() | (s["i"] < 1) | (s["i"] > width), F.lit(f"index outside 1..{width}"))
             .when(s["i"] <= acc["prev"], F.lit("indices not strictly ascending"))
             .when(~_finite(s["v"]), F.lit("value is not a finite number"))
         )

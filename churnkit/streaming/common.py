@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnkit.session import path_exists
+
 BATCH_COL = "batch_id"
 
 
@@ -30,18 +32,11 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     Nothing is ever deleted.
     """
     path = os.path.join(table_dir, f"{BATCH_COL}={batch_id}")
-    if _exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
+    if path_exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
         return
     df.write.mode("append").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(table_dir)

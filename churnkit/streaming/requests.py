@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from churnkit.operators import requests
 from churnkit.operators.linear import LinearModel
 from churnkit.streaming.common import (
-    BATCH_COL,
     latest_per_key,
     parquet_stream,
     read_batches,
@@ -53,7 +52,8 @@ def score_stream(spark: SparkSession, source_dir: str, model_dir: str, table_dir
 
 
 def scored_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batches(spark, table_dir, SCORED_SCHEMA).drop(BATCH_COL)
+    """One row per request, also where a batch was written twice after a crash."""
+    return latest_per_key(read_batches(spark, table_dir, SCORED_SCHEMA), "request_id")
 
 
 ARRIVAL_SCHEMA = "request_id bigint, sent_at timestamp, first_received timestamp, n_rows bigint"

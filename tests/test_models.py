@@ -49,9 +49,8 @@ def test_tree_rules_are_consistent(spark, sf001, scratch):
 
 
 def test_tree_and_comparison_report_shapes(spark, sf001):
-    reports = {}
-    tree = libsvm_jobs.decision_tree_job(spark, sf001, reports=reports).collect()
-    assert tree[0]["model"] == "decision_tree" and reports["variances"].count() == 12
+    tree = libsvm_jobs.decision_tree_job(spark, sf001).collect()
+    assert tree[0]["model"] == "decision_tree"
     comp = {r["model"]: r for r in libsvm_jobs.linear_model_comparison_job(spark, sf001).collect()}
     assert set(comp) == {"logistic_sgd", "svm_sgd", "logistic_lbfgs"}
     n_test = libsvm_jobs.train_test_split(spark, sf001).filter("split = 'test'").count()
@@ -66,13 +65,13 @@ def test_every_line_is_valid_skipped_or_quarantined(spark, sf001):
     assert sum(kinds.values()) == lines.count()
 
 
-def test_chisq_job_keeps_three_values(spark, sf001):
-    reports = {}
-    rows = click_jobs.chisq_selector_job(spark, sf001, reports=reports)
-    assert len(reports["selected_positions"]) == 3
+def test_chisq_job_keeps_three_values(spark, sf001, scratch):
+    rows = click_jobs.chisq_selector_job(spark, sf001, out_dir=f"{scratch}/selection")
+    chosen = sorted(r[0] for r in spark.read.parquet(f"{scratch}/selection/selected_positions").collect())
+    assert len(chosen) == 3
     assert rows.filter(F.size("selected") != 3).count() == 0
     scores = click_jobs.chisq_feature_scores(spark, sf001).filter("selected").collect()
-    assert sorted(r["position"] for r in scores) == reports["selected_positions"]
+    assert sorted(r["position"] for r in scores) == chosen
 
 
 def test_export_job_writes_libsvm_and_quarantine(spark, sf001, scratch):

@@ -101,12 +101,11 @@ def test_running_totals_buckets_match_window(spark):
     plain = {(r["k"], r["v"]): r["n_before"]
              for r in ordering.running_totals(df, ["k"], "v", ["n"]).collect()}
     bucketed = {(r["k"], r["v"]): r["n_before"]
-                for r in ordering.running_totals(df, ["k"], "v", ["n"], max_rows_per_task=10,
-                                                 buckets=7).collect()}
+                for r in ordering.running_totals(df, ["k"], "v", ["n"],                                                  buckets=7).collect()}
     assert plain == bucketed
     assert plain[("hot", 999)] == 999
     desc = ordering.running_totals(df.filter("k = 'a'"), [], "v", ["n"], descending=True,
-                                   max_rows_per_task=5, buckets=4)
+                                   buckets=4)
     assert {r["v"]: r["n_before"] for r in desc.collect()}[199] == 0
 
 
