@@ -222,7 +222,8 @@ def archive_round_trip(archives: DataFrame, folder: str) -> DataFrame:
     Returns the columns of ``read_warc`` with ``refers_to_number``, the number of the record that
     a revisit repeats.
     """
-    written = read_warc(write_warc(mark_revisits(convert_archives(archives)), folder), folder)
+    converted = materialise(convert_archives(archives), "converted-records")  # read for digests, then for payloads
+    written = read_warc(write_warc(mark_revisits(converted), folder), folder)
     read_back = materialise(written, "warc-records")
     first = read_back.where("warc_type != 'revisit'").select(F.col("record_id").alias("refers_to"), F.col("number").alias("refers_to_number"))
     return read_back.join(first, "refers_to", "left")
