@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.llm.shared import materialise, shared_files
+from churnkit.llm.shared import materialise, one_per_task, shared_files
 from churnkit.llm.tokens import encoder, share_tokenizer
 
 BATCH_SEQUENCES = 256
@@ -143,5 +143,4 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
                         names=["doc_id", "start", "n_tokens", "ids_crc32"],
                     )
 
-    spread = files.repartition(F.col("part"))
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return one_per_task(files).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

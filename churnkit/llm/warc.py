@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.shared import materialise, shared_files
+from churnkit.llm.shared import materialise, one_per_task, shared_files
 
 #: Fields of record header lines by version of the archive.
 ARC_FIELDS = {
@@ -211,7 +211,7 @@ def read_warc(files: DataFrame, folder: str) -> DataFrame:
             types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
-    return files.repartition(F.col("file")).mapInArrow(
+    return one_per_task(files).mapInArrow(
         read, "record_id string, warc_type string, uri string, number long, payload_bytes long, payload_digest string, refers_to string"
     )
 
@@ -222,7 +222,7 @@ def archive_round_trip(archives: DataFrame, folder: str) -> DataFrame:
     Returns the columns of ``read_warc`` with ``refers_to_number``, the number of the record that
     a revisit repeats.
     """
-    converted = materialise(convert_archives(archives), "converted-records")  # read for digests, then for payloads
+    converted = materialise(convert_archives(archives), "converted-records", "zstd")  # read for digests, then for payloads
     written = read_warc(write_warc(mark_revisits(converted), folder), folder)
     read_back = materialise(written, "warc-records")
     first = read_back.where("warc_type != 'revisit'").select(F.col("record_id").alias("refers_to"), F.col("number").alias("refers_to_number"))
