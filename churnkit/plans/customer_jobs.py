@@ -18,6 +18,7 @@ from churnkit.operators.split import split_column
 from churnkit.plans.libsvm_jobs import compare_linear_models
 from churnkit.session import checkpoint_root, read_table, work_dir
 from churnkit.sources import libsvm
+from churnkit.sources.csv import read_export_csv, write_export_csv
 
 # Column names of the first export, in file order.
 CHURN_COLUMNS = (
@@ -61,6 +62,19 @@ def monthly_labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_vectors(spark, data_dir, "cust_monthly")
 
 
+def csv_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the monthly export as headered CSV files and write its labeled vectors as LibSVM.
+
+    Returns uid, label and features of every usable record, read from the CSV folder.
+    """
+    folder = work_dir(spark, "csv-export")
+    write_export_csv(read_table(spark, data_dir, "cust_monthly"), folder)
+    raw = read_export_csv(spark, folder, MONTHLY_COLUMNS, line_breaks=True)
+    vectors = prepare.labeled_vectors(raw, MONTHLY_LABEL, MONTHLY_FEATURES)
+    libsvm.write_libsvm(vectors, work_dir(spark, "csv-vectors"))
+    return vectors
+
+
 def churn_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for source, (_, label, features) in EXPORTS.items():

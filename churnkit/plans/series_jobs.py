@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators.stats import mean_ranks, pearson
-from churnkit.session import read_table
+from churnkit.session import read_table, work_dir
 from churnkit.sources import series
+from churnkit.sources.text import read_series_files, write_series_file
 
 
 def series_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,34 @@ def series_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.col("status") == "ok", F.col("spearman")).alias("spearman"),
         )
     )
+
+
+def correlate_series_files(spark: SparkSession, x_path: str, y_path: str) -> DataFrame:
+    """n_values, Pearson and Spearman of two text folders, each one series, value by value.
+
+    Raises ValueError if the series differ in length or hold a token that is no number.
+    """
+    lines = read_series_files(spark, x_path, y_path, "files").withColumn("line_id", F.col("line_no"))
+    tokens = series.series_tokens(lines).checkpoint()
+    found = _pair_status(tokens).first()
+    if found and found["status"] != "ok":
+        raise ValueError(f"series of {found['n_x']} and {found['n_y']} values: {found['status']}")
+    ranked = tokens.join(mean_ranks(tokens, ["side"], "value"), ["side", "value"])
+    x, y = (
+        ranked.filter(F.col("side") == s).select("pos", F.col("value").alias(s), F.col("rank").alias(f"rank_{s}"))
+        for s in ("x", "y")
+    )
+    return x.join(y, "pos").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        pearson(F.col("x"), F.col("y")).alias("pearson"),
+        pearson(F.col("rank_x"), F.col("rank_y")).alias("spearman"),
+    )
+
+
+def series_files_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all aligned pairs as two long series in text folders, and correlate the folders."""
+    aligned = align_series(spark, data_dir).checkpoint()
+    folders = {side: work_dir(spark, f"series-{side}") for side in ("x", "y")}
+    for side, folder in folders.items():
+        write_series_file(aligned, side, folder)
+    return correlate_series_files(spark, folders["x"], folders["y"])

@@ -59,3 +59,14 @@ SELECT s.pair_name, s.n_x::BIGINT AS n_x, s.n_y::BIGINT AS n_y,
   CASE WHEN s.n_bad > 0 THEN 'bad_token' WHEN s.n_x <> s.n_y THEN 'unequal_length' ELSE 'ok' END AS status,
   c.pearson, c.spearman
 FROM status s LEFT JOIN corr c USING (pair_name)"""
+
+SERIES_FILES_CORRELATION_SQL = f"""
+WITH aligned AS ({ALIGN_SERIES_SQL}),
+ranked AS (
+  SELECT x, y,
+    rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rank_x,
+    rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS rank_y
+  FROM aligned
+)
+SELECT count(*) AS n_values, corr(x, y) AS pearson, corr(rank_x, rank_y) AS spearman FROM ranked
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from churnkit.operators.ordering import running_totals
 
+VALUES_PER_LINE = 1000
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """file, line_no (from 0 within each file), line for every line of the text files."""
@@ -44,3 +46,20 @@ def read_series_files(spark: SparkSession, x_path: str, y_path: str,
             F.col("_one_before").cast("int").alias("line_no"), "line",
         ))
     return parts[0].unionByName(parts[1])
+
+
+def write_series_file(aligned: DataFrame, side: str, path: str) -> None:
+    """Write column ``side`` of aligned series (pair_name, pos, ...) as one long series.
+
+    The values stand in the order of pair and position, up to a thousand on a line.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("pos", F.col(side).alias("value"))))
+    line = F.array_join(F.transform(ordered, lambda s: s["value"].cast("string")), " ")
+    (
+        aligned.groupBy("pair_name", F.floor(F.col("pos") / VALUES_PER_LINE).alias("line_no"))
+        .agg(line.alias("line"))
+        .orderBy("pair_name", "line_no")
+        .select("line")
+        .write.mode("errorifexists")
+        .text(path)
+    )

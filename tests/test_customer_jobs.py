@@ -9,6 +9,7 @@ from tests.helpers import assert_same_rows
 CASES = [
     ("churn_labeled_vectors", sql.CHURN_LABELED_VECTORS_SQL, None),
     ("monthly_labeled_vectors", sql.MONTHLY_LABELED_VECTORS_SQL, None),
+    ("csv_intake_job", sql.MONTHLY_LABELED_VECTORS_SQL, None),
     ("libsvm_export_roundtrip", sql.LIBSVM_EXPORT_ROUNDTRIP_SQL, None),
     ("churn_row_validation", sql.CHURN_ROW_VALIDATION_SQL, None),
     ("target_value_profile", sql.TARGET_VALUE_PROFILE_SQL, ["source", "column", "value"]),
