@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnkit.operators import text
-from churnkit.session import read_table, work_dir
+from churnkit.session import checkpoint_root, read_table, work_dir
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +14,9 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every word, write '(word,count)' lines to a folder, and return the counts."""
-    counts = word_counts(spark, data_dir)
     path = out_dir or work_dir(spark, "word-count")
+    checkpoint_root(spark)
+    counts = word_counts(spark, data_dir).checkpoint()  # counted once, for the folder and the result
     text.format_counts(counts).write.mode("errorifexists").text(path)
     return counts
 
