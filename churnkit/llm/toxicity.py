@@ -22,8 +22,6 @@ from churnkit.llm.shared import materialise
 
 #: Labelled documents that the chain is trained on, at most.
 MAX_LABELLED = 20_000
-#: Marking words per category, at most.
-MAX_WORDS = 100
 FOLDS = 3
 #: Chi-square statistic with one degree of freedom that chance exceeds once in a million words.
 MIN_CHI_SQUARE = 24.0
@@ -45,7 +43,7 @@ def distinct_words(text: Column) -> Column:
 
 
 def marking_words(rows: DataFrame, category: str) -> list[str]:
-    """Words that labelled documents of a category hold more often than others, strongest first."""
+    """All words that rows of a category hold more often than others beyond chance."""
     n, positive = rows.agg(F.count("*"), F.sum(category)).first()
     if not positive or positive == n:
         return []
@@ -55,7 +53,7 @@ def marking_words(rows: DataFrame, category: str) -> list[str]:
     spread = F.col("n") * (n - F.col("n")) / (n - 1) * (positive / n) * (1 - positive / n)
     strength = F.when(spread > 0, (F.col("hits") - expected) ** 2 / spread)
     marks = counts.where((F.col("hits") > 2 * expected) & (F.col("hits") >= 3)).withColumn("strength", strength)
-    return [r[0] for r in marks.where(F.col("strength") >= MIN_CHI_SQUARE).orderBy(F.desc("strength"), "word").limit(MAX_WORDS).collect()]
+    return [r[0] for r in marks.where(F.col("strength") >= MIN_CHI_SQUARE).select("word").collect()]
 
 
 def train_chain(
@@ -69,7 +67,9 @@ def train_chain(
     sample = labelled_sample(docs, labels, categories, max_labelled)
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).alias("fold")
     rows = materialise(sample.select(fold, distinct_words(F.col("text")).alias("words"), *categories), "labelled-words")
-    lexicon = sorted({w for c in categories for w in marking_words(rows, c)})
+    # A text copied often must not hide what marks the others, nor be missed itself: count both ways.
+    texts = materialise(rows.groupBy("words").agg(*(F.avg(c).alias(c) for c in categories)), "labelled-texts")
+    lexicon = sorted({w for c in categories for counted in (rows, texts) for w in marking_words(counted, c)})
     n, *positives = rows.agg(F.count("*"), *(F.sum(c) for c in categories)).first()
     if lexicon:
         rows = CountVectorizerModel.from_vocabulary(lexicon, "words", "present").setBinary(True).transform(rows)
