@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
-from math import log2
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +28,6 @@ FEATURES = [
 ]
 #: Labelled documents that rules are learned from, at most.
 MAX_LABELLED = 20_000
-CUTS = 24
 
 
 def repeated_words(words: Column) -> Column:
@@ -103,20 +101,24 @@ def base_failed(statistics: Column) -> Column:
     return few | (100 * statistics["n_repeat_words"] > 30 * statistics["n_words"])
 
 
+#: Statistics of labelled documents by name, a value per document.
+Rows = dict[str, np.ndarray]
+
+
 @dataclass(frozen=True)
 class Condition:
     feature: str
     above: bool
     cut: float
 
-    def holds(self, row: Column) -> Column:
+    def holds(self, row: Column | Rows) -> Column | np.ndarray:
         return row[self.feature] > self.cut if self.above else row[self.feature] <= self.cut
 
 
 Rule = list[Condition]
 
 
-def rule_holds(rule: Rule, row: Column) -> Column:
+def rule_holds(rule: Rule, row: Column | Rows) -> Column | np.ndarray:
     return reduce(lambda a, b: a & b, (c.holds(row) for c in rule))
 
 
@@ -128,28 +130,23 @@ def keeps(rules: list[Rule], row: Column) -> Column:
     return verdict.otherwise(True)
 
 
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition | None, float]:
-    """The condition with the highest information gain for bad rows, from one grouped count."""
-
-    def cell(feature: str) -> Column:
-        below = F.filter(F.lit(cuts[feature]), lambda cut: cut < F.col("s")[feature])
-        return F.struct(F.lit(feature).alias("feature"), F.size(below).alias("cell"))
-
-    cells = F.explode(F.array(*map(cell, cuts)))
-    counted = rows.select("bad", cells.alias("x")).groupBy("x.feature", "x.cell").agg(F.sum("bad"), F.count("*")).collect()
-    total = {f: (sum(r[2] for r in counted if r[0] == f), sum(r[3] for r in counted if r[0] == f)) for f in cuts}
+def _best_condition(rows: Rows, bad: np.ndarray) -> Condition | None:
+    """The condition with the highest information gain for bad rows, of all that tell rows apart."""
     best, gain = None, 0.0
-    for feature, values in cuts.items():
-        bad_all, n_all = total[feature]
-        if not bad_all:
+    for feature in FEATURES:
+        order = np.argsort(rows[feature])
+        values, bad_low = rows[feature][order], np.cumsum(bad[order])
+        ends = np.flatnonzero(values[1:] > values[:-1])
+        if not len(ends) or not bad_low[-1]:
             continue
-        for k, cut in enumerate(values):
-            below = [(r[2], r[3]) for r in counted if r[0] == feature and r[1] <= k]
-            bad_low, n_low = sum(b for b, _ in below), sum(n for _, n in below)
-            for above, bad, n in ((False, bad_low, n_low), (True, bad_all - bad_low, n_all - n_low)):
-                if bad and (now := bad * (log2(bad / n) - log2(bad_all / n_all))) > gain:
-                    best, gain = Condition(feature, above, cut), now
-    return best, gain
+        share = bad_low[-1] / len(values)
+        low, n_low = bad_low[ends], ends + 1
+        for above, hits, n in ((False, low, n_low), (True, bad_low[-1] - low, len(values) - n_low)):
+            now = hits * np.log2(np.maximum(hits, 1) / n / share)
+            at = int(now.argmax())
+            if now[at] > gain:
+                best, gain = Condition(feature, above, float(values[ends[at]] + values[ends[at] + 1]) / 2), now[at]
+    return best
 
 
 def learn_rules(
@@ -157,37 +154,37 @@ def learn_rules(
 ) -> list[Rule]:
     """Learn rules that find bad documents from rows of ``s`` (statistics) and ``bad`` (0 or 1).
 
-    ``labelled`` also has ``grow``: true rows grow rules, the others prune them. A rule is kept
-    if it covers ``min_covered`` bad documents of the others with ``min_precision``; the first
-    that fails ends the search. Without bad documents there are no rules.
+    ``labelled`` is a sample that fits in memory. It also has ``grow``: true rows grow rules, the
+    others prune them. A rule is kept if it covers ``min_covered`` bad documents of the others with
+    ``min_precision``. The growing rows of a rule that fails are set aside until one is kept, so
+    that the search goes on with other faults. Without bad documents there are no rules.
     """
-    shares = [k / (CUTS + 1) for k in range(1, CUTS + 1)]
-    found = labelled.agg(*(F.percentile_approx(F.col("s")[f].cast("double"), shares, 1000).alias(f) for f in FEATURES)).first()
-    values = {f: sorted(set(found[f] or [])) for f in FEATURES}
-    cuts = {f: [(a + b) / 2 for a, b in pairwise(v)] for f, v in values.items() if len(v) > 1}
+    table = labelled.select("bad", "grow", *(F.col("s")[f].cast("double").alias(f) for f in FEATURES)).toArrow()
+    columns = {c: table.column(c).to_numpy() for c in table.column_names}
+    pick = lambda rows, where: {c: v[where] for c, v in rows.items()}
+    growing, others = pick(columns, columns["grow"]), pick(columns, ~columns["grow"])
     rules: list[Rule] = []
-    left = labelled
-    while cuts and len(rules) < max_rules:
+    left = growing
+    while len(rules) < max_rules:
         rule: Rule = []
-        rows = left.where("grow")
-        while len(rule) < max_conditions:
-            condition, _ = _best_condition(rows, cuts)
-            if condition is None or condition in rule:
-                break
+        rows = left
+        while len(rule) < max_conditions and (condition := _best_condition(rows, rows["bad"])):
             rule.append(condition)
-            rows = rows.where(condition.holds(F.col("s")))
-        if not rule:
+            rows = pick(rows, condition.holds(rows))
+        if not rule or not len(rows["bad"]):
             break
-        ends = range(1, len(rule) + 1)
-        held = [rule_holds(rule[:k], F.col("s")).cast("long") for k in ends]
-        counts = left.where("not grow").agg(*(F.sum(h * x) for h in held for x in (F.col("bad"), F.lit(1)))).first()
-        worth = {k: (counts[2 * k - 2] or 0, counts[2 * k - 1] or 0) for k in ends}
-        k = max(ends, key=lambda k: ((2 * worth[k][0] - worth[k][1]) / max(worth[k][1], 1), worth[k][0]))
+        worth = {}
+        for k in range(1, len(rule) + 1):
+            held = others["bad"][rule_holds(rule[:k], others)]
+            worth[k] = int(held.sum()), len(held)
+        k = max(worth, key=lambda k: ((2 * worth[k][0] - worth[k][1]) / max(worth[k][1], 1), worth[k][0]))
         bad, n = worth[k]
         if bad < min_covered or bad < min_precision * n:
-            break
+            left = pick(left, ~rule_holds(rule, left))
+            continue
         rules.append(rule[:k])
-        left = left.where(~rule_holds(rule[:k], F.col("s")))
+        growing, others = (pick(rows, ~rule_holds(rule[:k], rows)) for rows in (growing, others))
+        left = growing
     return rules
 
 
