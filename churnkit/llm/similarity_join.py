@@ -44,6 +44,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Odd factors, each of which puts 64-bit hashes in another order.
+_ORDERS = _mixed(np.arange(1, POSITIONS + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
+
+
 def shingles(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's runs of ``words`` words.
 
@@ -65,13 +69,13 @@ def shingles(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    """The smallest hash in each of 64 equal ranges; an empty range takes the next one's value."""
-    edges = np.arange(POSITIONS + 1, dtype=np.float64) * 2.0 ** (64 - 6)
-    at = np.searchsorted(hashes, edges[:-1].astype(np.uint64))
-    full = np.flatnonzero(np.append(at[1:], len(hashes)) > at)
-    source = full[np.searchsorted(full, np.arange(POSITIONS)) % len(full)]
-    distance = ((np.arange(POSITIONS) - source) % POSITIONS).astype(np.uint64)
-    return (_mixed(hashes[at[source]] + distance * _STEP) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    """The shingle that comes first in each of 64 orders of all shingles.
+
+    Every position agrees with a chance equal to the similarity, however short the texts are.
+    """
+    parts = (hashes[k:k + 4096] for k in range(0, len(hashes), 4096))
+    first = np.min([np.multiply.outer(_ORDERS, part).min(axis=1) for part in parts], axis=0)
+    return (_mixed(first) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def text_sets(docs: DataFrame) -> DataFrame:
@@ -116,9 +120,10 @@ def split_paths(rows: DataFrame) -> DataFrame:
 def similar_in_buckets(buckets: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that join the similar sets of each bucket, at most one per member.
 
-    ``similarity`` is lowered by three standard errors of the sketch.
+    ``similarity`` is lowered by four standard errors of the sketch, which about one pair in ten
+    thousand exceeds.
     """
-    least = similarity - 3 * (similarity * (1 - similarity) / POSITIONS) ** 0.5
+    least = similarity - 4 * (similarity * (1 - similarity) / POSITIONS) ** 0.5
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -67,6 +67,15 @@ def test_similar_documents_are_linked_as_by_brute_force(spark):
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(classes.values())
 
 
+def test_short_texts_at_the_limit_are_linked(spark):
+    rows = []
+    for k in range(600):  # 8 of 10 shingles in common, or 32 of 40
+        words = " ".join(f"w{k}x{j}" for j in range((12, 36)[k % 2]))
+        ends = (("one", "two"), ("a b c d", "e f g h"))[k % 2]
+        rows += [(2 * k + side, f"{words} {end}") for side, end in enumerate(ends)]
+    assert {r.doc_id: r.class_id for r in join_similar(documents(spark, rows)).collect()} == {d: d - d % 2 for d, _ in rows}
+
+
 def test_join_of_no_documents(spark):
     assert join_similar(documents(spark, [])).count() == 0
 
