@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.llm.collocations import find_collocations
 from churnkit.llm.context_tree import score_texts
 from churnkit.llm.decontaminate import find_benchmark_text
 from churnkit.llm.html_text import extract_main_text, train_block_tree
@@ -90,3 +91,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under the context-tree model."""
     return score_texts(read(spark, data_dir, "documents"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of every language."""
+    return find_collocations(read(spark, data_dir, "documents"))
