@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.shared import materialise
-from churnkit.session import shuffle_partitions
+from churnkit.operators.ordering import running_totals
 
 #: Bytes of text whose phrases are counted together before Spark adds the counts up.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 22
+BATCH_ROWS = 1 << 15
 #: Places of the table of frequent pairs, a prime (8 MB). In a larger corpus more rare triples pass
 #: by chance: they are counted in vain, and the result stays the same.
 PLACES = 67_108_859
@@ -37,52 +38,55 @@ for _end in b".,;:!?\n\x0b\x0c\r":
     _PLAIN[_end] = 0xFF
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[pa.BinaryScalar]]]:
     """Texts of one language at a time, about ``CHUNK_BYTES`` together."""
     for batch in batches:
         waiting, size = defaultdict(list), defaultdict(int)
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-            plain = (text.as_py() or b"").translate(_PLAIN)
-            waiting[lang].append(plain)
-            size[lang] += len(plain)
+            waiting[lang].append(text)
+            size[lang] += text.as_buffer().size
             if size[lang] >= CHUNK_BYTES:
                 yield lang, waiting.pop(lang)
                 del size[lang]
         yield from waiting.items()
 
 
-def word_ids(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+def word_ids(texts: list[pa.BinaryScalar]) -> tuple[np.ndarray, list[bytes]]:
     """Ids of the words of texts in a row, 0 at the ends of pieces, and the words by id."""
     ids: dict[bytes, int] = defaultdict(count().__next__)
-    ids[b"\xff"]
-    words = b"\xff".join([b"", *texts, b""]).replace(b"\xff", b" \xff ").split()
-    return np.fromiter(map(ids.__getitem__, words), np.int64, len(words)), list(ids)
+    found = [np.array([ids[b"\xff"]], np.int32)]
+    for text in texts:
+        words = text.as_py().translate(_PLAIN).replace(b"\xff", b" \xff ").split()
+        words.append(b"\xff")
+        found.append(np.fromiter(map(ids.__getitem__, words), np.int32, len(words)))
+    return np.concatenate(found), list(ids)
 
 
-def counted(lang: str, vocabulary: list[bytes], columns: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
+def counted(lang: str, vocabulary: list[bytes], columns: list[np.ndarray], n: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of lang, phrase and n; ``columns`` are the ids of the first words, the second ones, ..."""
     names = pa.array([b"", *vocabulary[1:]], pa.binary()).cast(pa.string())
-    parts = [names.take(pa.array(c)) for c in columns]
-    phrase = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""])
-    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrase, pa.array(n)], names=["lang", "phrase", "n"])
+    for start in range(0, len(n), BATCH_ROWS):
+        part = slice(start, start + BATCH_ROWS)
+        parts = [names.take(pa.array(c[part])) for c in columns]
+        phrase = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""])
+        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrase)), phrase, pa.array(n[part])], names=["lang", "phrase", "n"])
 
 
-def pairs_of(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where pairs of words start in ``ids``, which distinct pair each is, these pairs, their counts."""
+def pairs_of(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where pairs of words start in ``ids``, and each pair as one number."""
     at = np.flatnonzero((ids[:-1] != 0) & (ids[1:] != 0))
-    pairs, which, n = np.unique(ids[at] * size + ids[at + 1], return_inverse=True, return_counts=True)
-    return at, which, pairs, n
+    return at, ids[at].astype(np.int64) * size + ids[at + 1]
 
 
 def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of pairs, of words, and of all words (the empty phrase)."""
     for lang, texts in chunks(batches):
         ids, vocabulary = word_ids(texts)
-        _, _, pairs, n = pairs_of(ids, len(vocabulary))
+        pairs, n = np.unique(pairs_of(ids, len(vocabulary))[1], return_counts=True)
         single = np.bincount(ids, minlength=len(vocabulary))[1:]
-        yield counted(lang, vocabulary, [], np.array([single.sum()]))
-        yield counted(lang, vocabulary, [np.arange(1, len(vocabulary))], single)
-        yield counted(lang, vocabulary, [pairs // len(vocabulary), pairs % len(vocabulary)], n)
+        yield from counted(lang, vocabulary, [], np.array([single.sum()]))
+        yield from counted(lang, vocabulary, [np.arange(1, len(vocabulary))], single)
+        yield from counted(lang, vocabulary, [pairs // len(vocabulary), pairs % len(vocabulary)], n)
 
 
 def pair_place(lang: Column, first: Column, second: Column) -> Column:
@@ -110,7 +114,8 @@ def count_triples(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         for lang, some in chunks(batches):
             ids, vocabulary = word_ids(some)
             size, seed = len(vocabulary), crc32(f"{lang} ".encode())
-            at, which, pairs, _ = pairs_of(ids, size)
+            at, pairs = pairs_of(ids, size)
+            pairs, which = np.unique(pairs, return_inverse=True)
             first = np.array([crc32(w, seed) for w in vocabulary]) % PLACES * _FIRST
             second = np.array([crc32(w) for w in vocabulary]) % PLACES * _SECOND
             place = (first[pairs // size] + second[pairs % size]) % PLACES
@@ -118,7 +123,7 @@ def count_triples(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             start = np.flatnonzero((np.diff(at) == 1) & frequent[:-1] & frequent[1:])
             triples, n = np.unique(which[start] * size + ids[at[start] + 2], return_counts=True)
             begin = pairs[triples // size]
-            yield counted(lang, vocabulary, [begin // size, begin % size, triples % size], n)
+            yield from counted(lang, vocabulary, [begin // size, begin % size, triples % size], n)
 
     return texts.mapInArrow(read, "lang string, phrase string, n long")
 
@@ -129,7 +134,7 @@ def frequent_phrases(docs: DataFrame, least_count: int) -> DataFrame:
     The empty phrase counts all words. A phrase is no more frequent than its parts, so triples are
     counted where both of their pairs are frequent.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     often = lambda rows: rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     short = materialise(often(texts.mapInArrow(count_short, "lang string, phrase string, n long")), "short-phrases")
     triples = often(count_triples(texts, short.where(F.contains("phrase", F.lit(" ")))))
@@ -191,17 +196,8 @@ def find_collocations(docs: DataFrame, least_count: int = 10, covered: float = 0
     after_one = cut_score(F.col("l1"), F.when(long, F.col("r2")).otherwise(F.col("r1")), 1)
     cuts = F.array_compact(F.array(after_one, F.when(long, cut_score(F.col("l2"), F.col("r1"), 2))))
     scored = found.select("lang", "phrase", F.col("n").alias("a"), F.col("total").alias("n"), F.array_min(cuts).alias("cut")).select("*", "cut.*")
-    return first_of_each(scored, top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
-
-
-def first_of_each(scored: DataFrame, top: int) -> DataFrame:
-    """The first ``top`` rows of every language with their rank.
-
-    Each language is first dealt out over many tasks, which keep ``top`` rows each.
-    """
-    best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession)))
-    in_part = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*best))
-    some = scored.withColumn("part", part).withColumn("rank", in_part).where(F.col("rank") <= top)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long")
-    return some.withColumn("rank", rank).where(F.col("rank") <= top)
+    # the rank is counted over pieces of the sorted rows, as one language may hold most of them
+    order = F.struct((-F.col("score")).alias("score"), (-F.col("a")).alias("a"), "phrase")
+    ranked = running_totals(scored.withColumns({"order": order, "one": F.lit(1).cast("long")}), ["lang"], "order", ["one"])
+    rank = F.col("one_before") + 1
+    return ranked.select("lang", rank.alias("rank"), "phrase", "a", "l", "r", "n", "score").where(F.col("rank") <= top)
