@@ -19,6 +19,7 @@ import json
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,15 @@ def _log_loss(margin: Column, y: Column) -> Column:
     return F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - y * margin
 
 
+def step_weights(weights, gradient, t: int, step_size: float = 1.0, reg: float = 0.0,
+                 tol: float = 0.001) -> tuple[np.ndarray, bool]:
+    """The weights after step ``t`` with the mean gradient, and whether training has converged."""
+    e = step_size / math.sqrt(t)
+    new = (1.0 - reg * e) * np.asarray(weights) - e * np.asarray(gradient)
+    moved, norm = np.linalg.norm(new - weights), np.linalg.norm(new)
+    return new, bool(t > 1 and moved < tol * max(norm, 1.0))
+
+
 def train_gradient_descent(
     df: DataFrame,
     kind: str = LOGISTIC,
@@ -94,13 +104,13 @@ def train_gradient_descent(
     )[0]
 
 
-def _double(v: float) -> str:
+def double_sql(v: float) -> str:
     """A double literal in Spark SQL that round-trips the Python float exactly."""
     return f"({float(v)!r}D)"
 
 
 def _dot_sql(col: str, weights) -> str:
-    terms = " + ".join(f"{col}[{j}] * {_double(w)}" for j, w in enumerate(weights))
+    terms = " + ".join(f"{col}[{j}] * {double_sql(w)}" for j, w in enumerate(weights))
     return f"(0.0D + {terms})" if terms else "0.0D"
 
 

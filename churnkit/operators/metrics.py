@@ -162,3 +162,38 @@ def binned_roc(df: DataFrame, label_col: str = "label", score_col: str = "score"
 def as_percent(col: str) -> F.Column:
     """An area as a percentage rounded to 4 decimals."""
     return F.round(F.col(col) * 100.0, 4)
+
+
+def lift_by_part(scored: DataFrame, score_col: str, label_col: str, tie_cols: Sequence[str],
+                 parts: int = 10) -> DataFrame:
+    """Rank rows by score, best first, cut them into equal parts and count the positives in each.
+
+    Ties are ranked by ``tie_cols`` ascending. One row per part that holds rows: part (1 for the
+    highest scores), n_rows, n_positive, rate, lift (rate over the overall rate), captured (share
+    of all positives in this and earlier parts) and min_score. Lift and captured are null without
+    positives.
+
+    Rows that agree in everything that ranks them are counted as one group; a group that crosses
+    the border of two parts is shared between them.
+    """
+    order = F.struct((-F.col(score_col)).alias("down"), *tie_cols)
+    groups = scored.groupBy(order.alias("order")).agg(
+        F.count(F.lit(1)).alias("n"), F.first(score_col).alias("score"), F.first(label_col).alias("label"))
+    ranked = running_totals(groups.withColumn("one", F.lit(1)), ["one"], "order", ["n"])
+    total, positive = ranked.agg(F.sum("n"), F.sum(F.when(F.col("label") == 1, F.col("n")))).first()
+    total, positive = total or 0, positive or 0
+    first, end = F.col("n_before"), F.col("n_before") + F.col("n")
+    part_of = lambda place: F.floor(place * parts / F.lit(max(total, 1))).cast("int")
+    start_of = lambda part: F.ceil(part * F.lit(total) / parts).cast("long")
+    rows = ranked.withColumn("part", F.explode(F.sequence(part_of(first), part_of(end - 1)))).withColumn(
+        "n", F.least(end, start_of(F.col("part") + 1)) - F.greatest(first, start_of(F.col("part"))))
+    counted = rows.groupBy("part").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("n_positive"),
+        F.min("score").alias("min_score"))
+    so_far = Window.partitionBy(F.lit(0)).orderBy("part")  # a row per part
+    rate = F.col("n_positive") / F.col("n_rows")
+    return counted.select(
+        (F.col("part") + 1).alias("part"), "n_rows", "n_positive", rate.alias("rate"),
+        F.try_divide(rate * total, F.lit(positive)).alias("lift"),
+        F.try_divide(F.sum("n_positive").over(so_far), F.lit(positive)).alias("captured"), "min_score")

@@ -145,3 +145,14 @@ def duplicate_report(raw: DataFrame, source: str, key_col: str = "uid") -> DataF
         F.col("n_rows").cast("bigint"), F.col("n_distinct").cast("bigint"),
         (F.col("n_distinct") > 1).alias("conflicting"),
     )
+
+
+def agreeing_vectors(vectors: DataFrame, key_col: str = "uid") -> DataFrame:
+    """One row per key: label, features, and whether the key's rows contradict each other.
+
+    Rows contradict each other if they differ in the label or any feature, compared as numbers.
+    The least and the greatest row decide, so a key with many rows costs one row per task.
+    """
+    row = F.struct("label", "features")
+    sides = vectors.groupBy(key_col).agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+    return sides.select(key_col, "least.*", (F.col("least") != F.col("greatest")).alias("contradictory"))

@@ -106,6 +106,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_month(ts: Column) -> Column:
+    """The first day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_day(ts), "month")
+
+
 def utc_hour_start(ts: Column) -> Column:
     """The start of the UTC hour holding a timestamp."""
     hour = F.lit(3_600_000_000)
@@ -142,3 +147,33 @@ def hourly_counts(arrivals: DataFrame) -> DataFrame:
         F.count_if(late).alias("n_late"),
         F.count_if(F.col("n_rows") > 1).alias("n_retried"),
     )
+
+
+def latest_per_month(scored: DataFrame) -> DataFrame:
+    """month, uid and prediction of each customer's last valid request in every month."""
+    valid = scored.filter(F.col("status") == OK)
+    return valid.groupBy(utc_month(F.col("sent_at")).alias("month"), "uid").agg(
+        F.max_by("prediction", F.struct("sent_at", "request_id")).alias("prediction")
+    )
+
+
+def backtest(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Compare predictions (month, uid, prediction) with labels (uid, label) month by month.
+
+    A customer without a label is unmatched, one with both labels is conflicting; repeated labels
+    change nothing. One row per month: n_customers, n_unmatched, n_conflicting, the four cells of
+    the confusion matrix of the others, and their accuracy (null without any).
+    """
+    known = labels.groupBy("uid").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    joined = predictions.join(known, "uid", "left")
+    churn, agreed = F.col("prediction") == 1, F.col("low") == F.col("high")
+    cells = {"tp": churn & (F.col("low") == 1), "fp": churn & (F.col("low") == 0),
+             "fn": ~churn & (F.col("low") == 1), "tn": ~churn & (F.col("low") == 0)}
+    counts = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.count_if(F.col("low").isNull()).alias("n_unmatched"),
+        F.count_if(~agreed).alias("n_conflicting"),
+        *[F.count_if(agreed & cell).alias(name) for name, cell in cells.items()],
+    )
+    right, judged = F.col("tp") + F.col("tn"), F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    return counts.withColumn("accuracy", F.try_divide(right, judged))

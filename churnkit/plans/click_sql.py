@@ -36,3 +36,22 @@ SELECT k.id,
   k.clicked AS label
 FROM kept k, country_levels c, test_levels t"""
 
+CLICK_AB_TEST_SQL = r"""WITH kept AS (
+  SELECT clicked, my_test, upper(trim(country, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS code
+  FROM click_log WHERE clicked IN (0, 1) AND my_test IN ('a', 'b')
+),
+places AS (
+  SELECT '' AS country, clicked, my_test FROM kept
+  UNION ALL SELECT code, clicked, my_test FROM kept WHERE regexp_full_match(code, '[A-Z]{2}')
+),
+rates AS (
+  SELECT country, count(*) FILTER (WHERE my_test = 'a')::BIGINT AS n_a, count(*) FILTER (WHERE my_test = 'b')::BIGINT AS n_b,
+    avg(clicked) FILTER (WHERE my_test = 'a') AS rate_a, avg(clicked) FILTER (WHERE my_test = 'b') AS rate_b, avg(clicked) AS r
+  FROM places GROUP BY country
+),
+tested AS (
+  SELECT *, CASE WHEN n_a > 0 AND n_b > 0 AND r > 0 AND r < 1
+                 THEN (rate_a - rate_b) / sqrt(r * (1 - r) * (1.0 / n_a + 1.0 / n_b)) END AS z
+  FROM rates
+)
+SELECT country, n_a, n_b, rate_a, rate_b, z, CASE WHEN z > 1.96 THEN 'a' WHEN z < -1.96 THEN 'b' END AS better FROM tested"""

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import classifiers, linear, metrics, stats
 from churnkit.operators.scaling import Standardizer, fit_standardizer
+from churnkit.functions.hashing import unit_hash
+from churnkit.functions.vectors import to_vector
 from churnkit.operators.split import split_column
+from churnkit.operators.subsets import Subset, fold_scalings, holdout_quality, train_subsets
+from churnkit.operators.tree_rules import leaf_id, leaf_rules
 from churnkit.session import read_table, work_dir
 from churnkit.sources import libsvm
 
@@ -406,3 +410,66 @@ def decision_tree_structure(spark: SparkSession, data_dir: str,
     path = model_dir or work_dir(spark, "tree-model")
     model.write().save(path)
     return classifiers.tree_nodes(spark, path)
+
+
+def logistic_cross_validation_job(spark: SparkSession, data_dir: str, folds: int = 5,
+                                  steps: tuple[int, ...] = (20, 50)) -> DataFrame:
+    """Held-out quality of every number of training steps in every fold, and the one to choose.
+
+    Each fold is scaled and trained on the other folds only. The number of steps with the least
+    mean log loss over the folds is chosen, the smaller one in a tie.
+    """
+    fold = F.floor(unit_hash(F.col("line_id"), SEED) * folds).cast("int") + 1
+    ex = valid_examples(spark, data_dir).select("label", "features", fold.alias("fold")).persist()
+    scalings = fold_scalings(ex, "features", "fold", WIDTH)
+    subsets = {k: Subset(F.col("fold") != k, scaling) for k, scaling in scalings.items()}
+    if not subsets:
+        return spark.createDataFrame([], _CROSS_VALIDATION)
+    models = dict(zip(subsets, train_subsets(ex, list(subsets.values()), steps)))
+    y = F.col("label")
+    margin = lambda k, n: F.when(F.col("fold") == k, subsets[k].margin(F.col("features"), models[k][n].weights))
+    quality = ex.agg(*[holdout_quality(margin(k, n), y).alias(f"{n}_{k}") for n in steps for k in subsets]).first()
+    ex.unpersist()
+    loss = {n: sum(quality[f"{n}_{k}"]["log_loss"] for k in subsets) for n in steps}
+    chosen = min(steps, key=lambda n: (loss[n], n))
+    rows = [(n, k, models[k][n].steps_run, *quality[f"{n}_{k}"], n == chosen) for n in steps for k in subsets]
+    return spark.createDataFrame(rows, _CROSS_VALIDATION)
+
+
+_CROSS_VALIDATION = ("max_steps int, fold int, steps_run int, n_test bigint, accuracy double, "
+                     "log_loss double, chosen boolean")
+
+
+def tree_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule of every leaf of the decision tree, and how it does on the held-out examples."""
+    train, test = _split(valid_examples(spark, data_dir), 0.7)
+    scaler = fit_standardizer(train, "features", WIDTH)
+    leaves = leaf_rules(classifiers.fit_decision_tree(scaler.transform(train)), scaler)
+    found = test.groupBy(leaf_id(leaves, F.col("features")).alias("leaf_id")).agg(
+        F.count(F.lit(1)).alias("n_test"), F.sum("label").alias("positive"))
+    rules = spark.createDataFrame(
+        [(k, leaf.lower, leaf.upper, leaf.prediction) for k, leaf in enumerate(leaves)],
+        "leaf_id int, lower array<double>, upper array<double>, prediction double")
+    right = F.when(F.col("prediction") == 1, F.col("positive")).otherwise(F.col("n_test") - F.col("positive"))
+    return rules.join(F.broadcast(found), "leaf_id", "left").select(
+        *rules.columns, F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
+        (right / F.col("n_test")).alias("accuracy"))
+
+
+def pipeline_save_reload_score(spark: SparkSession, data_dir: str,
+                               model_dir: str | None = None) -> DataFrame:
+    """Fit scaling and the 20-step logistic model as one Spark ML pipeline, save and reload it,
+    and score every example with the reloaded pipeline: line_id, label, probability, prediction."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import StandardScaler
+
+    from churnkit.operators.estimators import GradientDescentClassifier
+
+    ex = valid_examples(spark, data_dir).select("line_id", "label", to_vector(F.col("features")).alias("vector")).persist()
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol="vector", outputCol="scaled")
+    classifier = GradientDescentClassifier(featuresCol="scaled", scoreCol="probability")
+    path = model_dir or work_dir(spark, "pipeline-model")
+    Pipeline(stages=[scaler, classifier]).fit(ex).write().save(path)
+    ex.unpersist()
+    scored = PipelineModel.load(path).transform(ex)
+    return scored.select("line_id", "label", "probability", "prediction")

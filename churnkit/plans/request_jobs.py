@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators import requests
+from churnkit.operators.drift import feature_drift
 from churnkit.operators.linear import LinearModel
-from churnkit.plans.libsvm_jobs import holdout_model
+from churnkit.operators.prepare import binary_target
+from churnkit.plans.libsvm_jobs import holdout_model, valid_examples
 from churnkit.session import path_exists, read_table, work_dir
 
 WIDTH = 12
@@ -73,3 +75,26 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def hourly_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the hourly request counts (the streaming job ends at the same table)."""
     return requests.hourly_counts(arrivals(spark, data_dir))
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's requests have moved from the training examples, feature by feature.
+
+    Requests that cannot be scored or hold a NaN or infinite value are left out.
+    """
+    raw = read_table(spark, data_dir, "score_requests")
+    months = [r[0] for r in raw.select(requests.utc_month(F.col("sent_at")).alias("m")).distinct().orderBy("m").collect()]
+    ok = requests.request_status(F.col("features"), WIDTH) == requests.OK
+    finite = F.forall("features", lambda v: F.abs(v) < F.lit(float("inf")))
+    usable = arrivals(spark, data_dir).filter(ok & finite).select(
+        requests.utc_month(F.col("sent_at")).alias("month"), "features")
+    drift = feature_drift(valid_examples(spark, data_dir), usable, "month", months)
+    return drift.withColumnsRenamed({"n_rows": "n_requests", "group_mean": "month_mean"})
+
+
+def score_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's last prediction of a month against the label in the first export."""
+    scored = requests.score_requests(arrivals(spark, data_dir), scoring_model(spark, data_dir), WIDTH)
+    labels = read_table(spark, data_dir, "cust_churn").filter(binary_target("target")).select(
+        "uid", F.col("target").cast("int").alias("label"))
+    return requests.backtest(requests.latest_per_month(scored), labels)

@@ -3,7 +3,7 @@ model, ``svm_lines``. Timestamps are compared in UTC."""
 
 from __future__ import annotations
 
-from churnkit.plans.libsvm_sql import HOLDOUT_CTES
+from churnkit.plans.libsvm_sql import HOLDOUT_CTES, LONG_CTE, VALID_EXAMPLES_CTE
 
 ARRIVALS_CTE = """
 arrivals AS (
@@ -60,3 +60,47 @@ SELECT to_timestamp(floor(epoch(sent_at) / 3600) * 3600) AS hour_start, sum(n_ro
   count(*) FILTER (WHERE epoch_us(first_received) - epoch_us(sent_at) > 3600000000)::BIGINT AS n_late,
   count(*) FILTER (WHERE n_rows > 1)::BIGINT AS n_retried
 FROM arrivals GROUP BY 1"""
+
+FEATURE_DRIFT_SQL = f"""WITH {VALID_EXAMPLES_CTE}, {LONG_CTE}, {ARRIVALS_CTE},
+usable AS (
+  SELECT date_trunc('month', sent_at)::DATE AS month, features FROM checked
+  WHERE status = 'ok' AND list_bool_and(list_transform(features, lambda v: isfinite(v)))
+),
+merged AS (
+  SELECT m.month, l.feature_index, l.x AS v, 1 AS old, 0 AS new FROM long l, (SELECT DISTINCT month FROM usable) m
+  UNION ALL
+  SELECT month, j, features[j], 0, 1 FROM usable, range(1, 13) r(j)
+),
+per_value AS (
+  SELECT month, feature_index, v, sum(old) AS old, sum(new) AS new FROM merged GROUP BY ALL
+),
+shares AS (
+  SELECT *, sum(old) OVER up_to / sum(old) OVER every AS old_share, sum(new) OVER up_to / sum(new) OVER every AS new_share
+  FROM per_value
+  WINDOW up_to AS (PARTITION BY month, feature_index ORDER BY v), every AS (PARTITION BY month, feature_index)
+)
+SELECT month, feature_index::INTEGER AS feature_index, sum(new)::BIGINT AS n_requests,
+  sum(old * v) / sum(old) AS baseline_mean, sum(new * v) / sum(new) AS month_mean,
+  max(abs(old_share - new_share)) AS ks
+FROM shares GROUP BY month, feature_index"""
+
+SCORE_BACKTEST_SQL = f"""WITH {SCORED_CTE},
+last_of_month AS (
+  SELECT date_trunc('month', sent_at)::DATE AS month, uid, arg_max(prediction, (sent_at, request_id)) AS p
+  FROM outcomes WHERE status = 'ok' GROUP BY 1, 2
+),
+labels AS (
+  SELECT uid, min(target) AS low, max(target) AS high FROM cust_churn WHERE target IN ('0', '1') GROUP BY uid
+),
+judged AS (
+  SELECT month, low IS NULL AS unmatched, low <> high AS conflicting, CASE WHEN low = high THEN p END AS p, low AS label
+  FROM last_of_month LEFT JOIN labels USING (uid)
+),
+counts AS (
+  SELECT month, count(*)::BIGINT AS n_customers, count(*) FILTER (WHERE unmatched)::BIGINT AS n_unmatched,
+    count(*) FILTER (WHERE conflicting)::BIGINT AS n_conflicting,
+    count(*) FILTER (WHERE p = 1 AND label = '1')::BIGINT AS tp, count(*) FILTER (WHERE p = 1 AND label = '0')::BIGINT AS fp,
+    count(*) FILTER (WHERE p = 0 AND label = '1')::BIGINT AS fn, count(*) FILTER (WHERE p = 0 AND label = '0')::BIGINT AS tn
+  FROM judged GROUP BY month
+)
+SELECT *, (tp + tn)::DOUBLE / nullif(tp + fp + fn + tn, 0) AS accuracy FROM counts"""

@@ -45,3 +45,13 @@ def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None =
     table, ckpt = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     stream_words.word_count_stream(spark, table_files(data_dir, "text_lines"), table, ckpt)
     return stream_words.word_count_table(spark, table)
+
+
+def stream_latest_score_per_customer(spark: SparkSession, data_dir: str,
+                                     out_dir: str | None = None) -> DataFrame:
+    """Each customer's most recent valid score, merged batch by batch from the request stream."""
+    paths = stream_requests.default_paths(out_dir or work_dir(spark, "stream-latest-scores"))
+    scoring_model(spark, data_dir).save(spark, paths["model"])
+    stream_requests.latest_score_stream(spark, table_files(data_dir, "score_requests"),
+                                        paths["model"], paths["table"], paths["checkpoint"])
+    return stream_requests.latest_score_table(spark, paths["table"])

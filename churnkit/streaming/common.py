@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,3 +68,37 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def table_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the complete versions of a table, oldest first."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    names = sorted(f.getPath().getName() for f in fs.listStatus(hadoop_path))
+    folders = [os.path.join(table_dir, n) for n in names if n.startswith("version-")]
+    return [f for f in folders if path_exists(spark, os.path.join(f, "_SUCCESS"))]
+
+
+def read_versioned(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The newest complete version of a table; empty before the first."""
+    versions = table_versions(spark, table_dir)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(versions[-1])
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, schema: str,
+                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge a micro-batch into a table, whose next version is ``merge(table, batch)``.
+
+    Each attempt writes a folder of its own and counts only once complete, so a reader never sees
+    half a table, and a batch that is replayed after its version was written changes nothing. A
+    version is the whole table; older ones stay until the table's owner removes them.
+    """
+    spark = batch.sparkSession
+    number = f"version-{batch_id:012d}"
+    if any(os.path.basename(v) >= number for v in table_versions(spark, table_dir)):
+        return
+    merged = merge(read_versioned(spark, table_dir, schema), batch)
+    merged.write.parquet(os.path.join(table_dir, f"{number}-{uuid.uuid4().hex[:8]}"))

@@ -11,8 +11,10 @@ from churnkit.operators import requests
 from churnkit.operators.linear import LinearModel
 from churnkit.streaming.common import (
     latest_per_key,
+    merge_batch,
     parquet_stream,
     read_batches,
+    read_versioned,
     run_to_end,
     write_batch,
 )
@@ -86,5 +88,35 @@ def hourly_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return requests.hourly_counts(latest_per_key(updates, "request_id"))
 
 
+LATEST_SCHEMA = ("uid string, request_id bigint, sent_at timestamp, probability double, "
+                 "prediction double")
+
+
+def latest_score_stream(spark: SparkSession, source_dir: str, model_dir: str, table_dir: str,
+                        checkpoint_dir: str, file_glob: str = "*.parquet",
+                        max_files_per_trigger: int | None = None, width: int = 12) -> None:
+    """Keep each customer's most recent valid score in ``table_dir`` while requests arrive.
+
+    Every micro-batch is scored and merged into the table, where the newest ``sent_at`` (then the
+    greatest request_id) wins. So late requests, retries and copies change nothing, and neither
+    does where the batches end. The table has a row per customer and is rewritten with every
+    batch: let batches grow with it. Runs until the files available at start are processed.
+    """
+    model = LinearModel.load(spark, model_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        valid = requests.score_requests(batch, model, width).filter(F.col("status") == requests.OK)
+        merge_batch(valid, batch_id, table_dir, LATEST_SCHEMA, requests.merge_latest)
+
+    query = (parquet_stream(spark, source_dir, file_glob, max_files_per_trigger)
+             .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    run_to_end(query)
+
+
+def latest_score_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_versioned(spark, table_dir, LATEST_SCHEMA)
+
+
 def default_paths(root: str) -> dict:
     return {k: os.path.join(root, k) for k in ("model", "table", "checkpoint")}
