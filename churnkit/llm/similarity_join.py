@@ -1,11 +1,11 @@
 """N-gram Jaccard join by chosen paths.
 
-Every text becomes its set of five-word shingles; texts with equal sets are one from then on. A
-sketch of 64 sampled shingles stands for a set. A run splits all sets by the value of a sampled
-sketch position, and splits again what is still a large bucket; sets in a small bucket are
-compared pairwise. Similar sets choose the same path with a known chance, so runs are repeated
-until the chance of missing a pair is below the target. Sets that the sketches link are then
-compared exactly.
+Every text becomes its set of five-word shingles; texts with equal sets are one from then on. A run
+splits all sets by the value of a sampled position of their sketches, and splits again what is still
+a large bucket; sets in a small bucket are compared pairwise by a sample of their shingles, which is
+the whole set of a short text. Similar sets choose the same path with a known chance, so runs are
+repeated until the chance of missing a pair is below the target. Sets that are linked in this way
+are then compared exactly.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import connected_components
+from churnkit.llm.membership import likely_members
 from churnkit.llm.shared import materialise
 from churnkit.llm.words import LETTERS
 
@@ -27,10 +28,13 @@ SHINGLE_WORDS = 5
 POSITIONS = 64
 #: Sets compared pairwise at once.
 BUCKET = 200
-#: A bucket that keeps this share of its members when split holds similar sets: it is compared in
-#: random parts, which later runs deal anew, until they are all linked.
-ALIKE = 0.75
-MAX_SPLITS = 8
+#: Sets of a large bucket that are compared to see whether most of it is similar.
+PROBE = 40
+#: A bucket that is still large after so many splits is not compared: all its sets are linked, and
+#: the exact comparison tells them apart.
+MAX_SPLITS = 24
+#: Shingles sampled from a set, those with the smallest hashes.
+SAMPLE = 256
 #: Sets of one component compared exactly in one task.
 BLOCK = 500
 
@@ -78,21 +82,27 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return (_mixed(first) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def sample(hashes: np.ndarray) -> bytes:
+    """The smallest hashes of a sorted set, 32 bits of each."""
+    return (hashes[:SAMPLE] >> np.uint64(32)).astype("<u4").tobytes()
+
+
 def text_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, set_id (equal for equal shingle sets, null without words) and sketch."""
+    """doc_id, set_id (equal for equal shingle sets, null without words), sketch and sample."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sketches = [], []
+            ids, sketches, samples = [], [], []
             for text in batch.column("text"):
                 hashes = shingles(text.as_py())
                 ids.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None)
                 sketches.append(sketch(hashes) if len(hashes) else None)
-            columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(sketches, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_id", "sketch"])
+                samples.append(sample(hashes))
+            columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(sketches, pa.list_(pa.int32())), pa.array(samples, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_id", "sketch", "sample"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        read, "doc_id long, set_id binary, sketch array<int>"
+        read, "doc_id long, set_id binary, sketch array<int>, sample binary"
     )
 
 
@@ -110,30 +120,64 @@ def runs_needed(similarity: float, recall: float, splits: int = 3) -> int:
 
 
 def split_paths(rows: DataFrame) -> DataFrame:
-    """Extend each row's path by one sampled position, or by either of two."""
+    """Extend each row's path by one sampled position, or by either of two.
+
+    ``second`` is the chance of a second position, the same for all rows of a path.
+    """
     draw = lambda k, n: F.pmod(F.xxhash64("path", F.lit(k)), F.lit(n)).cast("int")
-    chosen = F.when(draw(0, 4) == 0, F.array(draw(1, POSITIONS), draw(2, POSITIONS))).otherwise(F.array(draw(1, POSITIONS)))
+    both = F.array(draw(1, POSITIONS), draw(2, POSITIONS))
+    chosen = F.when(draw(0, 1000) < 1000 * F.col("second"), both).otherwise(F.slice(both, 1, 1))
     value = lambda i: F.xxhash64("path", i, F.get("sketch", i))
     return rows.withColumn("path", F.explode(F.array_distinct(F.transform(chosen, value))))
 
 
-def similar_in_buckets(buckets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that join the similar sets of each bucket, at most one per member.
-
-    ``similarity`` is lowered by four standard errors of the sketch, which about one pair in ten
-    thousand exceeds.
+def common_members(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members each two of ``sets`` share."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = shared[column] > 1
+    row, column = row[often], np.unique(column[often], return_inverse=True)[1]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(column.max(initial=-1)) + 1, 2048):
+        part = slice(*np.searchsorted(column, (start, start + 2048)))
+        has = np.zeros((len(sets), 2048), np.float32)
+        has[row[part], column[part] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def alike_by_samples(samples: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which sets are similar as far as their samples tell.
+
+    Two samples are compared up to the smaller of their largest hashes, below which both are
+    complete. Sets that fit in their samples are told exactly; for others ``similarity`` is lowered
+    by four standard errors, which about one pair in thirty thousand exceeds.
     """
-    least = similarity - 4 * (similarity * (1 - similarity) / POSITIONS) ** 0.5
+    ends = np.array([s[-1] if len(s) == SAMPLE else np.iinfo(np.uint32).max for s in samples], np.uint32)
+    limits = np.minimum.outer(ends, ends)
+    below = np.stack([np.searchsorted(s, limit, "right") for s, limit in zip(samples, limits, strict=True)])
+    common = common_members(samples)
+    cut = limits < np.iinfo(np.uint32).max
+    least = similarity - cut * 4 * (similarity * (1 - similarity) / SAMPLE) ** 0.5
+    return common >= least * (below + below.T - common) - 1e-3
+
+
+def bucket_samples(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """The members (node, sample) of each path's bucket."""
+    return rows.join(samples, "node").groupBy("path").agg(F.collect_list(F.struct("node", "sample")).alias("members"))
+
+
+def similar_in_buckets(buckets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join the similar sets of each bucket, at most one per member."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
             for bucket in batch.column("members"):
-                members = bucket.values
-                nodes = members.field("node").to_numpy()
-                sketches = members.field("sketch").flatten().to_numpy().reshape(len(nodes), POSITIONS)
-                alike = np.stack([(sketches == row).mean(axis=1) >= least for row in sketches])
-                linked = component_of(alike, nodes)
+                nodes = bucket.values.field("node").to_numpy()
+                linked = component_of(alike_by_samples(members_samples(bucket), similarity), nodes)
                 a.extend(nodes[linked != nodes])
                 b.extend(linked[linked != nodes])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -141,6 +185,21 @@ def similar_in_buckets(buckets: DataFrame, similarity: float) -> DataFrame:
     return buckets.mapInArrow(compare, "a long, b long")
 
 
+def alike_buckets(probes: DataFrame, similarity: float) -> DataFrame:
+    """path and alike: whether most sets of each bucket's probe are similar to each other."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = [bool(alike_by_samples(members_samples(bucket), similarity).mean() > 0.5) for bucket in batch.column("members")]
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(alike, pa.bool_())], names=["path", "alike"])
+
+    return probes.mapInArrow(compare, "path long, alike boolean")
+
+
+def members_samples(bucket: pa.ListScalar) -> list[np.ndarray]:
+    return [np.frombuffer(s.as_buffer(), "<u4") for s in bucket.values.field("sample")]
+
+
 def component_of(alike: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The smallest node connected to each node by true cells of the symmetric matrix ``alike``."""
     largest, best = nodes.max(), nodes
@@ -152,23 +211,33 @@ def component_of(alike: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 
 def sketch_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Links between ``sets`` (node, sketch) whose sketches are similar, from repeated runs."""
+    """Links between the likely similar of ``sets`` (node, sketch, sample), from repeated runs.
+
+    A large bucket whose sets are mostly similar is linked as a whole. Any other is split again,
+    along two positions where that keeps the number of rows: sets of one template then part, while
+    similar ones stay together on one of the paths.
+    """
     runs = F.lit(list(range(runs_needed(similarity, recall)))).cast("array<long>")
-    waiting = split_paths(sets.withColumn("path", F.explode(runs)).withColumn("before", F.lit(None).cast("long")))
-    links = []
-    for split in range(MAX_SPLITS):
+    sketches, samples = sets.select("node", "sketch"), sets.select("node", "sample")
+    start = sketches.withColumn("path", F.explode(runs)).withColumns({"before": F.lit(None).cast("long"), "second": F.lit(0.25)})
+    waiting, links = split_paths(start), []
+    for split in range(1, MAX_SPLITS + 1):
         paths = materialise(waiting.select("path", "node", "before"), "paths")
-        sizes = materialise(paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "path-sizes")
-        rows = paths.join(sizes, "path").join(sets, "node")
-        alike = F.lit(split == MAX_SPLITS - 1) | F.coalesce(F.col("size") >= ALIKE * F.col("before"), F.lit(False))
-        done = (F.col("size") <= BUCKET) | alike
-        part = F.pmod(F.xxhash64("path", "node"), F.ceil(F.col("size") / BUCKET))
-        members = F.collect_list(F.struct("node", "sketch")).alias("members")
-        buckets = rows.where(done).groupBy("path", part.alias("part")).agg(members)
-        links.append(materialise(similar_in_buckets(buckets, similarity).distinct(), "sketch-links"))
-        if split == MAX_SPLITS - 1 or not sizes.where(F.col("size") > BUCKET).take(1):
+        sizes = materialise(paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"), "path-sizes")
+        rows = paths.join(sizes, "path")
+        small = bucket_samples(rows.where(F.col("size") <= BUCKET), samples)
+        links.append(materialise(similar_in_buckets(small, similarity).distinct(), "sketch-links"))
+        if not sizes.where(F.col("size") > BUCKET).take(1):
             break
-        waiting = split_paths(rows.where(~done).select("path", "node", "sketch", F.col("size").alias("before")))
+        large = rows.where(F.col("size") > BUCKET)
+        probe = F.pmod(F.xxhash64("path", "node"), F.col("size")) < PROBE
+        alike = materialise(alike_buckets(bucket_samples(large.where(probe), samples), similarity), "alike-buckets")
+        large = large.join(alike, "path", "left").withColumn("whole", F.col("alike") | F.lit(split == MAX_SPLITS))
+        whole = large.where("whole and node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+        links.append(materialise(whole.distinct(), "bucket-links"))
+        kept = F.coalesce(F.col("size") / F.col("before"), F.lit(1.0))
+        further = large.where("not coalesce(whole, false)").withColumn("second", F.greatest(F.lit(0.25), 1 / kept - 1))
+        waiting = split_paths(further.join(sketches, "node").select("path", "node", "sketch", "second", F.col("size").alias("before")))
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
@@ -187,7 +256,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFr
     placed = groups.join(sizes, "component").withColumn("own", block)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
     meeting = (
-        texts.join(placed, "node")
+        likely_members(texts, "node", groups).join(placed, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
@@ -197,17 +266,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFr
         nodes, copies, own = (table.column(c).to_numpy() for c in ("node", "copies", "own"))
         sets = [shingles(text.as_py()) for text in table.column("text")]
         sizes = np.array([len(s) for s in sets])
-        _, column, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row, often = np.repeat(np.arange(len(sets)), sizes), shared[column] > 1
-        row, column = row[often], np.unique(column[often], return_inverse=True)[1]
-        common = np.zeros((len(sets), len(sets)), np.float32)
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        for start in range(0, int(column.max(initial=-1)) + 1, 2048):
-            part = slice(*np.searchsorted(column, (start, start + 2048)))
-            has = np.zeros((len(sets), 2048), np.float32)
-            has[row[part], column[part] - start] = 1
-            common += has @ has.T
+        common = common_members(sets)
         alike = common * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-3
         if table.column("low")[0] != table.column("high")[0]:  # pairs within a block are counted elsewhere
             alike &= own[:, None] != own
@@ -231,8 +290,8 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
     sets = materialise(text_sets(docs), "text-sets")
     known = sets.where("doc_id is not null and set_id is not null")
     classes = materialise(known.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "text-classes")
-    sketches = known.select(F.col("doc_id").alias("node"), "set_id", "sketch").join(classes, ["node", "set_id"])
-    nodes = materialise(sketches.select("node", "sketch").dropDuplicates(["node"]), "sketches")
+    sketches = known.select(F.col("doc_id").alias("node"), "set_id", "sketch", "sample").join(classes, ["node", "set_id"])
+    nodes = materialise(sketches.select("node", "sketch", "sample").dropDuplicates(["node"]), "sketches")
     near = connected_components(sketch_links(nodes, similarity, recall))
     groups = materialise(near.join(classes.select("node", "copies"), "node"), "near-groups")
     exact = materialise(exact_links(docs, groups, similarity), "exact-links")

@@ -1,10 +1,13 @@
 """Decontamination and the similarity join against brute force."""
 
+import random
 import re
 from itertools import combinations
 
+from churnkit.llm import similarity_join
 from churnkit.llm.components import connected_components
 from churnkit.llm.decontaminate import drop_contaminated, find_benchmark_text
+from churnkit.llm.membership import likely_members
 from churnkit.llm.similarity_join import drop_near_duplicates, join_similar
 from tests.llm.texts import documents, made_up_texts
 
@@ -84,3 +87,41 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(10, 41), 10), **dict.fromkeys(range(100, 130), 100)}
+
+
+def template_family(texts: int, copies: int, seed: int = 4) -> list[tuple[int, str]]:
+    """Texts that share two thirds of their words, and near copies of the first few."""
+    draw = random.Random(seed)
+    word = lambda: f"w{draw.randrange(10**9)}"
+    template = [word() for _ in range(300)]
+    rows = [template + [word() for _ in range(150)] for _ in range(texts)]
+    for k in range(copies):
+        copy = list(rows[k])
+        for _ in range(1 + k % 8):
+            copy[draw.randrange(300, 450)] = word()
+        rows.append(copy)
+    return [(k, " ".join(words)) for k, words in enumerate(rows)]
+
+
+def test_texts_of_one_template_are_not_compared_all_with_all(spark, monkeypatch):
+    groups = []
+    exact = similarity_join.exact_links
+    monkeypatch.setattr(similarity_join, "exact_links", lambda docs, near, s: (groups.append(near), exact(docs, near, s))[1])
+    found = {r.doc_id: (r.class_id, r.n_links) for r in join_similar(documents(spark, template_family(1500, 40))).collect()}
+    assert found == {k: (k % 1500 if k < 1540 else k, int(k < 40 or k >= 1500)) for k in range(1540)}
+    assert groups[0].groupBy("component").count().where("count > 5").count() == 0
+
+
+def test_a_family_of_near_copies_larger_than_a_bucket_is_one_class(spark):
+    draw = random.Random(6)
+    base = [f"w{k}" for k in range(400)]
+    rows = [(k, " ".join(base[:j] + [f"x{k}"] + base[j + 1:])) for k in range(700) for j in [draw.randrange(400)]]
+    found = join_similar(documents(spark, rows)).collect()
+    assert {(r.class_id, r.n_links) for r in found} == {(0, 699)}
+
+
+def test_only_likely_members_are_kept(spark):
+    rows, members = spark.range(20_000), spark.range(0, 20_000, 97)
+    kept = {r.id for r in likely_members(rows, "id", members).collect()}
+    assert kept >= set(range(0, 20_000, 97)) and len(kept) < 230
+    assert likely_members(rows, "id", members.where("id < 0")).count() == 0
