@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -30,9 +31,8 @@ POSITIONS = 64
 BUCKET = 200
 #: Sets of a large bucket that are compared to see whether most of it is similar.
 PROBE = 40
-#: A bucket that is still large after so many splits is not compared: all its sets are linked, and
-#: the exact comparison tells them apart.
-MAX_SPLITS = 24
+#: After so many splits, buckets that are still large are compared block by block.
+MAX_SPLITS = 8
 #: Shingles sampled from a set, those with the smallest hashes.
 SAMPLE = 256
 #: Sets of one component compared exactly in one task.
@@ -165,8 +165,9 @@ def alike_by_samples(samples: list[np.ndarray], similarity: float) -> np.ndarray
 
 
 def bucket_samples(rows: DataFrame, samples: DataFrame) -> DataFrame:
-    """The members (node, sample) of each path's bucket."""
-    return rows.join(samples, "node").groupBy("path").agg(F.collect_list(F.struct("node", "sample")).alias("members"))
+    """The members (node, sample) of each path's bucket; ``rows`` are read twice."""
+    near = likely_members(samples, "node", rows)
+    return rows.join(near, "node").groupBy("path").agg(F.collect_list(F.struct("node", "sample")).alias("members"))
 
 
 def similar_in_buckets(buckets: DataFrame, similarity: float) -> DataFrame:
@@ -220,28 +221,29 @@ def sketch_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame
     runs = F.lit(list(range(runs_needed(similarity, recall)))).cast("array<long>")
     sketches, samples = sets.select("node", "sketch"), sets.select("node", "sample")
     start = sketches.withColumn("path", F.explode(runs)).withColumns({"before": F.lit(None).cast("long"), "second": F.lit(0.25)})
-    waiting, links = split_paths(start), []
+    waiting, compared, whole = split_paths(start), [], []
     for split in range(1, MAX_SPLITS + 1):
         paths = materialise(waiting.select("path", "node", "before"), "paths")
         sizes = materialise(paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1"), "path-sizes")
-        rows = paths.join(sizes, "path")
-        small = bucket_samples(rows.where(F.col("size") <= BUCKET), samples)
-        links.append(materialise(similar_in_buckets(small, similarity).distinct(), "sketch-links"))
-        if not sizes.where(F.col("size") > BUCKET).take(1):
+        last = split == MAX_SPLITS or not sizes.where(F.col("size") > BUCKET).take(1)
+        compared.append(paths.join(sizes.where(F.lit(last) | (F.col("size") <= BUCKET)), "path").select("path", "node", "size"))
+        if last:
             break
-        large = rows.where(F.col("size") > BUCKET)
-        probe = F.pmod(F.xxhash64("path", "node"), F.col("size")) < PROBE
-        alike = materialise(alike_buckets(bucket_samples(large.where(probe), samples), similarity), "alike-buckets")
-        large = large.join(alike, "path", "left").withColumn("whole", F.col("alike") | F.lit(split == MAX_SPLITS))
-        whole = large.where("whole and node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-        links.append(materialise(whole.distinct(), "bucket-links"))
+        large = paths.join(sizes.where(F.col("size") > BUCKET), "path")
+        probe = large.where(F.pmod(F.xxhash64("path", "node"), F.col("size")) < PROBE).select("path", "node")
+        large = large.join(materialise(alike_buckets(bucket_samples(probe, samples), similarity), "alike-buckets"), "path", "left")
+        whole.append(large.where("alike and node != first").select(F.col("node").alias("a"), F.col("first").alias("b")))
         kept = F.coalesce(F.col("size") / F.col("before"), F.lit(1.0))
-        further = large.where("not coalesce(whole, false)").withColumn("second", F.greatest(F.lit(0.25), 1 / kept - 1))
-        waiting = split_paths(further.join(sketches, "node").select("path", "node", "sketch", "second", F.col("size").alias("before")))
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
-    return found
+        further = large.where("not coalesce(alike, false)").withColumn("second", F.greatest(F.lit(0.25), 1 / kept - 1))
+        further = further.join(likely_members(sketches, "node", further), "node")
+        waiting = split_paths(further.select("path", "node", "sketch", "second", F.col("size").alias("before")))
+    # a bucket of several blocks is compared in every pair of them, a small one at once
+    blocks = F.ceil(F.col("size") / BUCKET).cast("int")
+    own = F.pmod(F.xxhash64("node", "path"), blocks).cast("int")
+    met = reduce(DataFrame.unionByName, compared).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    met = met.select(F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other")).alias("path"), "node")
+    found = similar_in_buckets(bucket_samples(materialise(met, "buckets"), samples), similarity)
+    return reduce(DataFrame.unionByName, whole, found)
 
 
 def exact_links(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
