@@ -29,8 +29,9 @@ SHINGLE_WORDS = 5
 POSITIONS = 64
 #: Sets compared pairwise at once.
 BUCKET = 200
-#: Sets of a large bucket that are compared to see whether most of it is similar.
-PROBE = 40
+#: A large bucket is linked as a whole if most pairs of so many of its sets have this share of the
+#: wanted similarity, as near copies of one text do; the exact comparison then tells them apart.
+PROBE, ALIKE = 40, 0.8
 #: After so many splits, buckets that are still large are compared block by block.
 MAX_SPLITS = 8
 #: Shingles sampled from a set, those with the smallest hashes.
@@ -187,11 +188,11 @@ def similar_in_buckets(buckets: DataFrame, similarity: float) -> DataFrame:
 
 
 def alike_buckets(probes: DataFrame, similarity: float) -> DataFrame:
-    """path and alike: whether most sets of each bucket's probe are similar to each other."""
+    """path and alike: whether most pairs of each bucket's probe come near ``similarity``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = [bool(alike_by_samples(members_samples(bucket), similarity).mean() > 0.5) for bucket in batch.column("members")]
+            alike = [bool(alike_by_samples(members_samples(bucket), ALIKE * similarity).mean() > 0.5) for bucket in batch.column("members")]
             yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(alike, pa.bool_())], names=["path", "alike"])
 
     return probes.mapInArrow(compare, "path long, alike boolean")
