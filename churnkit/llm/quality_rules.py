@@ -150,14 +150,14 @@ def _best_condition(rows: Rows, bad: np.ndarray) -> Condition | None:
 
 
 def learn_rules(
-    labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3, min_precision: float = 0.9, min_covered: int = 5
+    labelled: DataFrame, max_conditions: int = 3, min_precision: float = 0.9, min_covered: int = 5
 ) -> list[Rule]:
     """Learn rules that find bad documents from rows of ``s`` (statistics) and ``bad`` (0 or 1).
 
     ``labelled`` is a sample that fits in memory. It also has ``grow``: true rows grow rules, the
     others prune them. A rule is kept if it covers ``min_covered`` bad documents of the others with
     ``min_precision``. The growing rows of a rule that fails are set aside until one is kept, so
-    that the search goes on with other faults. Without bad documents there are no rules.
+    that the search goes on with other faults until none is left. Without bad documents there are no rules.
     """
     table = labelled.select("bad", "grow", *(F.col("s")[f].cast("double").alias(f) for f in FEATURES)).toArrow()
     columns = {c: table.column(c).to_numpy() for c in table.column_names}
@@ -165,7 +165,7 @@ def learn_rules(
     growing, others = pick(columns, columns["grow"]), pick(columns, ~columns["grow"])
     rules: list[Rule] = []
     left = growing
-    while len(rules) < max_rules:
+    while True:
         rule: Rule = []
         rows = left
         while len(rule) < max_conditions and (condition := _best_condition(rows, rows["bad"])):
