@@ -70,12 +70,13 @@ def curve_points(df: DataFrame, keys: Sequence[str] = (), label_col: str = "labe
     keys = list(keys)
     counts = score_counts(df, keys, label_col, score_col)
     ordered = running_totals(counts, keys, "score", ["pos", "neg"], descending=True)
+    # the totals come from the materialised counts, so no row is scored again for them
     if keys:
-        totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+        totals = ordered.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
         joined = ordered.join(totals, keys)
     else:
         # two scalars, fetched once and inlined as literals
-        p_total, n_total = counts.agg(F.sum("pos"), F.sum("neg")).first()
+        p_total, n_total = ordered.agg(F.sum("pos"), F.sum("neg")).first()
         joined = ordered.withColumn("P", F.lit(p_total or 0)).withColumn("N", F.lit(n_total or 0))
     return joined.select(
         *keys,

@@ -42,9 +42,10 @@ def request_status(features: Column, width: int) -> Column:
     )
 
 
-def score_requests(arrivals: DataFrame, model: LinearModel, width: int = 12) -> DataFrame:
+def score_requests(arrivals: DataFrame, model: LinearModel, width: int = 12, *more) -> DataFrame:
     """request_id, uid, sent_at, status, probability, prediction, outcome ('churn'/'stay').
 
+    ``more`` columns are kept as well, in front of the outcome.
     Probability and prediction are set only for well-formed requests. Fails when the model's
     width differs from the expected request width.
     """
@@ -56,7 +57,7 @@ def score_requests(arrivals: DataFrame, model: LinearModel, width: int = 12) ->
     return arrivals.withColumn("status", status).select(
         "request_id", "uid", "sent_at", "status",
         F.when(ok, model.score(f)).alias("probability"),
-        F.when(ok, model.predict(f)).alias("prediction"),
+        F.when(ok, model.predict(f)).alias("prediction"), *more,
     ).withColumn(
         "outcome",
         F.when(F.col("prediction") == 1.0, F.lit("churn"))
@@ -64,14 +65,27 @@ def score_requests(arrivals: DataFrame, model: LinearModel, width: int = 12) ->
     )
 
 
+def score_first_arrivals(raw: DataFrame, model: LinearModel, width: int = 12) -> DataFrame:
+    """``score_requests`` of every request's first arrival, with n_values, its number of features.
+
+    Rows are scored where they are read and taken once afterwards, so that the features need not
+    be moved. Every copy of a request scores the same.
+    """
+    rows = score_requests(raw, model, width, F.size("features").alias("n_values"), "received_at")
+    fields = [c for c in rows.columns if c not in ("request_id", "received_at")]
+    return rows.groupBy("request_id").agg(*[F.min_by(c, "received_at").alias(c) for c in fields])
+
+
 def quarantine(arrivals: DataFrame, width: int = 12) -> DataFrame:
     """request_id, uid, status, n_values for every request that cannot be scored."""
-    return arrivals.withColumn("status", request_status(F.col("features"), width)).filter(
-        F.col("status") != OK
-    ).select("request_id", "uid", "status", F.size("features").alias("n_values")).withColumn(
-        "n_values", F.when(F.col("status") == "no_features", F.lit(None)).otherwise(
-            F.col("n_values")).cast("int")
-    )
+    status = request_status(F.col("features"), width).alias("status")
+    return refused(arrivals.select("request_id", "uid", status, F.size("features").alias("n_values")))
+
+
+def refused(judged: DataFrame) -> DataFrame:
+    """The requests of ``judged`` (request_id, uid, status, n_values) that are not ok."""
+    n_values = F.when(F.col("status") != "no_features", F.col("n_values")).cast("int")
+    return judged.filter(F.col("status") != OK).select("request_id", "uid", "status", n_values.alias("n_values"))
 
 
 def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:

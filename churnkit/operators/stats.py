@@ -119,12 +119,32 @@ def mean_ranks(long: DataFrame, keys: Sequence[str], value_col: str) -> DataFram
 
     Tied values share the average of the positions they occupy (1-based).
     """
+    return _ranks_and_counts(long, keys, value_col).drop("n")
+
+
+def _ranks_and_counts(long: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
     counts = long.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("n"))
     return running_totals(counts, keys, value_col, ["n"]).select(
-        *keys, value_col, (F.col("n_before") + (F.col("n") + F.lit(1)) / F.lit(2.0)).alias("rank")
+        *keys, value_col, "n",
+        (F.col("n_before") + (F.col("n") + F.lit(1)) / F.lit(2.0)).alias("rank")
     )
 
 
+def with_mean_ranks(long: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
+    """``long`` with the mean rank of its value within ``keys``.
+
+    A value that holds more than a thousandth of all rows would send them to one task of a join.
+    There are at most a thousand such values, so their ranks are broadcast; only rows of rarer
+    values are moved.
+    """
+    ranks = _ranks_and_counts(long, keys, value_col)
+    total = ranks.agg(F.sum("n")).first()[0] or 0
+    frequent, on = F.col("n") * 1000 > total, [*keys, value_col]
+    heavy = F.broadcast(ranks.where(frequent).drop("n"))
+    rare = long.join(heavy, on, "left_anti").join(ranks.where(~frequent).drop("n"), on)
+    return long.join(heavy, on).unionByName(rare)
+
+
 def rank_features(df: DataFrame, row_id: str, features_col: str) -> DataFrame:
     """Replace each value of an ``array<double>`` column by its mean rank within its dimension.
 
@@ -132,8 +152,7 @@ def rank_features(df: DataFrame, row_id: str, features_col: str) -> DataFrame:
     joined back on (dimension, value), and rows are reassembled by ``row_id``.
     """
     long = df.select(row_id, F.posexplode(F.col(features_col)).alias("pos", "v"))
-    ranks = mean_ranks(long, ["pos"], "v")
-    ranked = long.join(ranks, ["pos", "v"])
+    ranked = with_mean_ranks(long, ["pos"], "v")
     return ranked.groupBy(row_id).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("pos", "rank"))), lambda s: s["rank"]

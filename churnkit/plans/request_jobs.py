@@ -30,12 +30,15 @@ def scoring_model(spark: SparkSession, data_dir: str) -> LinearModel:
 
 def score_new_records(spark: SparkSession, data_dir: str,
                       model: LinearModel | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score the first arrival of every request; those that are not ok are also set aside in the
-    ``quarantine`` folder of ``out_dir``."""
+    """Score the first arrival of every request; the results are kept in the ``scored``
+    folder of ``out_dir``, and those that are not ok also in its ``quarantine`` folder."""
     model = model or scoring_model(spark, data_dir)
     path = out_dir or work_dir(spark, "scored-requests")
-    request_quarantine(spark, data_dir).write.parquet(f"{path}/quarantine")
-    return requests.score_requests(arrivals(spark, data_dir), model, WIDTH)
+    raw = read_table(spark, data_dir, "score_requests")
+    requests.score_first_arrivals(raw, model, WIDTH).write.parquet(f"{path}/scored")
+    scored = spark.read.parquet(f"{path}/scored")
+    requests.refused(scored).write.parquet(f"{path}/quarantine")
+    return scored.drop("n_values")
 
 
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,8 @@ def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last prediction of a month against the label in the first export."""
-    scored = requests.score_requests(arrivals(spark, data_dir), scoring_model(spark, data_dir), WIDTH)
+    raw = read_table(spark, data_dir, "score_requests")
+    scored = requests.score_first_arrivals(raw, scoring_model(spark, data_dir), WIDTH)
     labels = read_table(spark, data_dir, "cust_churn").filter(binary_target("target")).select(
         "uid", F.col("target").cast("int").alias("label"))
     return requests.backtest(requests.latest_per_month(scored), labels)

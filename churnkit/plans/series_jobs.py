@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.operators.stats import mean_ranks, pearson
+from churnkit.operators.stats import pearson, with_mean_ranks
 from churnkit.session import read_table, work_dir
 from churnkit.sources import series
 from churnkit.sources.text import read_series_files, write_series_file
@@ -57,8 +57,7 @@ def series_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pear = aligned.groupBy("pair_name").agg(pearson(F.col("x"), F.col("y")).alias("pearson"))
     numeric = tokens.join(status.filter(F.col("status") == "ok").select("pair_name"),
                           "pair_name", "left_semi")
-    ranks = mean_ranks(numeric, ["pair_name", "side"], "value")
-    ranked = numeric.join(ranks, ["pair_name", "side", "value"])
+    ranked = with_mean_ranks(numeric, ["pair_name", "side"], "value")
     spear = _aligned(ranked, status, "rank").groupBy("pair_name").agg(
         pearson(F.col("x"), F.col("y")).alias("spearman")
     )
@@ -88,7 +87,7 @@ def correlate_series_files(spark: SparkSession, x_path: str, y_path: str) -> Dat
     found = _pair_status(tokens).first()
     if found and found["status"] != "ok":
         raise ValueError(f"series of {found['n_x']} and {found['n_y']} values: {found['status']}")
-    ranked = tokens.join(mean_ranks(tokens, ["side"], "value"), ["side", "value"])
+    ranked = with_mean_ranks(tokens, ["side"], "value")
     x, y = (
         ranked.filter(F.col("side") == s).select("pos", F.col("value").alias(s), F.col("rank").alias(f"rank_{s}"))
         for s in ("x", "y")
