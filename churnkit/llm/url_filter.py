@@ -1,12 +1,14 @@
 """URL filters: rules for hosts and paths first, gradient-boosted trees for all other URLs.
 
 The trees see how a URL is spelled (length, depth, digits, entropy, parameters, hyphens) and how
-often labelled URLs with the same host suffix were blocked.
+often labelled sites whose names end alike were blocked.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
+from random import Random
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -22,18 +24,22 @@ FEATURES = [
     "entropy", "n_parameters", "n_hyphens", "suffix_blocked",
 ]
 
-#: Site names that stand for URLs to block and to allow; made up, each used under several suffixes.
-BLOCKED_SITES = [
-    "poker-club", "win-cash", "herbal-cures", "hot-singles", "bet-online", "free-coins", "adult-chat", "quick-loans",
-    "click-banner", "pop-ads", "link-farm", "slots-vip", "xxx-cams", "casino-bonus", "ad-server", "spam-mail",
-]
-ALLOWED_SITES = [
-    "library", "garden", "science", "history", "museum", "weather", "recipes", "school",
-    "travel", "gazette", "planet", "harbour", "orchard", "theatre", "village", "physics",
-]
-SUFFIXES = ["example.com", "example.org", "example.net"]
-PREFIXES = ["http://", "https://www.", "http://blog.", "https://m."]
-PATHS = ["/", "/en/12", "/de/345/", "/fr/67.html", "/es/890?page=2&ref=x", "/en/4?utm_source=feed", "/en/5#top"]
+#: First and last words of made-up site names, which stand for URLs to block and to allow.
+BLOCKED_WORDS = (
+    ["free", "best", "cheap", "mega", "hot", "lucky", "instant", "vip"],
+    ["casino", "win", "bets", "pills", "loans", "cash", "slots", "ads", "track", "coins", "cams", "bonus", "banner", "mail", "farm"],
+)
+ALLOWED_WORDS = (
+    ["my", "city", "old", "open", "green", "north", "river", "family"],
+    ["library", "garden", "museum", "weather", "recipes", "school", "history", "travel", "gazette", "theatre", "village", "physics"],
+)
+#: What joins the two words; sites to block more often have hyphens and digits.
+BLOCKED_JOINTS = ["", "-", "-777-", "24"]
+ALLOWED_JOINTS = ["", "-", "-town-", "2"]
+PLACES = ["http://{}.example.com", "https://www.{}.example.org", "https://blog.{}.example.net", "http://{}.net", "https://m.{}.com"]
+PATHS = ["/", "/en/12", "/de/3456/", "/fr/6789.html", "/es/890?page=2&ref=x", "/en/4123?utm_source=feed", "/fr/57#top"]
+#: Further paths of sites to block.
+BLOCKED_PATHS = ["/go?ref=a&id=77&click=1&aff=3", "/win/now/99887766554433.html", "/x?offer=5551234&sub=17&src=9"]
 
 
 @dataclass(frozen=True)
@@ -78,7 +84,9 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def suffix(host: Column) -> Column:
-    return F.substring_index(host, ".", -2)
+    """The last three letters a-z of the site's name, the first part of the host but for www and the like."""
+    name = F.substring_index(F.regexp_replace(host, "^(www|m|blog)[.]", ""), ".", 1)
+    return F.right(F.regexp_replace(name, "[^a-z]", ""), F.lit(3))
 
 
 def spelling(url: Column, host: Column, path: Column) -> Column:
@@ -104,12 +112,18 @@ def spelling(url: Column, host: Column, path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """URLs with ``blocked`` 0 or 1: every listed site with every prefix, suffix and path."""
-    sites = spark.createDataFrame([(s, 1) for s in BLOCKED_SITES] + [(s, 0) for s in ALLOWED_SITES], "site string, blocked int")
-    parts = {"prefix": PREFIXES, "suffix": SUFFIXES, "path": PATHS}
-    for name, values in parts.items():
-        sites = sites.withColumn(name, F.explode(F.lit(values)))
-    return sites.select(F.concat("prefix", "site", F.lit("."), "suffix", "path").alias("url"), "blocked")
+    """URLs with ``blocked`` 0 or 1, of sites named by every pair of words; three in four are fine."""
+    draw, rows = Random(7), []
+    kinds = [
+        (1, 5, BLOCKED_WORDS, BLOCKED_JOINTS, PATHS + BLOCKED_PATHS),
+        (0, 15, ALLOWED_WORDS, ALLOWED_JOINTS, PATHS),
+    ]
+    for blocked, copies, words, joints, paths in kinds:
+        for first, last in product(*words):
+            for _ in range(copies):
+                site = first + draw.choice(joints) + last
+                rows.append((draw.choice(PLACES).format(site) + draw.choice(paths), blocked))
+    return spark.createDataFrame(rows, "url string, blocked int")
 
 
 @dataclass(frozen=True)
@@ -128,15 +142,18 @@ class UrlModel:
         return urls.withColumn("_features", with_value(spelled, lambda s: F.struct(*(s[f].alias(f) for f in FEATURES[:-1]), known.alias(FEATURES[-1]))))
 
 
-def train_url_model(labelled: DataFrame, max_suffixes: int = 1000) -> UrlModel:
-    """Trees from labelled URLs (url, blocked); keeps the ``max_suffixes`` most labelled suffixes."""
+def train_url_model(labelled: DataFrame) -> UrlModel:
+    """Trees from labelled URLs (url, blocked).
+
+    Every URL is learned twice, with the share of blocked sites of its ending (at most 26³ of them)
+    and as if the ending were unknown, so that the other features count as well.
+    """
     rows = labelled.withColumn("_p", host_and_path(F.col("url"))).select("url", "_p.host", "_p.path", "blocked")
     share = rows.agg(F.avg("blocked")).first()[0] or 0.0
     counts = rows.groupBy(suffix(F.col("host")).alias("suffix")).agg(F.count("*").alias("n"), F.sum("blocked").alias("k"))
-    top = counts.orderBy(F.desc("n"), "suffix").limit(max_suffixes).collect()
-    suffixes = {r.suffix: (r.k + 10 * share) / (r.n + 10) for r in top}
-    model = UrlModel(None, suffixes, share)
-    flat = model.features(rows).select("blocked", *(F.col(f"_features.{f}").alias(f) for f in FEATURES))
+    suffixes = {r.suffix: (r.k + 10 * share) / (r.n + 10) for r in counts.where("suffix is not null").orderBy("suffix").collect()}
+    both = UrlModel(None, suffixes, share).features(rows).unionByName(UrlModel(None, {}, share).features(rows))
+    flat = both.select("blocked", *(F.col(f"_features.{f}").alias(f) for f in FEATURES))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_vector")
     trees = GBTClassifier(featuresCol="_vector", labelCol="blocked", predictionCol="_blocked", maxIter=10, maxDepth=3, seed=7)
     return UrlModel(PipelineModel([assembled, trees.fit(assembled.transform(flat))]), suffixes, share)
