@@ -72,3 +72,25 @@ def running_totals(
             F.col(f"_offset_{s}") + F.coalesce(F.sum(s).over(w_local), F.lit(0)),
         )
     return out.drop("_bucket", *[f"_offset_{s}" for s in sums])
+
+
+def previous_rows(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Add ``previous``: the ``columns`` of the row before in its key's ``order``, null for the first.
+
+    ``(key, order)`` must be unique in ``df``. Rows are range-partitioned, so a key with very many
+    rows covers several buckets; a bucket's first row finds its predecessor in the last row of the
+    bucket before, of which there is one per bucket.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    df = df.checkpoint()
+    place = [key, *order]
+    n_buckets = buckets or max(shuffle_partitions(spark), df.count() // ROWS_PER_BUCKET + 1)
+    ranged = df.repartitionByRange(n_buckets, *place).withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    row = F.struct(*columns)
+    ends = ranged.groupBy("_bucket").agg(F.max_by(F.struct(F.col(key).alias("key"), row.alias("row")), F.struct(*place)).alias("_end"))
+    before = ends.select("_bucket", F.lag("_end").over(Window.orderBy("_bucket")).alias("_end"))  # a row per bucket
+    inside = F.lag(row).over(Window.partitionBy("_bucket", key).orderBy(*order))
+    across = F.when(F.col("_end.key") == F.col(key), F.col("_end.row"))
+    return (ranged.join(F.broadcast(before), "_bucket")
+            .withColumn("previous", F.coalesce(inside, across)).drop("_bucket", "_end"))

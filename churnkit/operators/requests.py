@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.operators.linear import LinearModel
+from churnkit.operators.ordering import previous_rows
 
 OK = "ok"
 
@@ -76,6 +77,25 @@ def score_first_arrivals(raw: DataFrame, model: LinearModel, width: int = 12) ->
     return rows.groupBy("request_id").agg(*[F.min_by(c, "received_at").alias(c) for c in fields])
 
 
+def scorable(requests: DataFrame, width: int = 12) -> DataFrame:
+    """The requests whose features are complete and finite."""
+    finite = F.forall("features", lambda v: ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
+    return requests.filter((request_status(F.col("features"), width) == OK) & finite)
+
+
+def churn_alerts(scored: DataFrame) -> DataFrame:
+    """Requests by which a customer's prediction turns from stay to churn.
+
+    ``scored`` has one row per request. A customer's requests are ordered by sent_at, then
+    request_id, and each is compared with the one before; a first request raises no alert.
+    """
+    chained = previous_rows(scored, "uid", ["sent_at", "request_id"], ["request_id", "probability", "prediction"])
+    turned = (F.col("prediction") == 1.0) & (F.col("previous.prediction") == 0.0)
+    return chained.filter(turned).select(
+        "request_id", "uid", "sent_at", "probability", F.col("previous.request_id").alias("previous_request_id"),
+        F.col("previous.probability").alias("previous_probability"))
+
+
 def quarantine(arrivals: DataFrame, width: int = 12) -> DataFrame:
     """request_id, uid, status, n_values for every request that cannot be scored."""
     status = request_status(F.col("features"), width).alias("status")

@@ -10,9 +10,18 @@ from churnkit.operators import linear
 from churnkit.operators.metrics import lift_by_part
 from churnkit.operators.prepare import agreeing_vectors
 from churnkit.operators.scaling import Standardizer, fit_standardizer
+from churnkit.operators.segments import find_segments
 from churnkit.operators.split import train_test_split
 from churnkit.operators.subsets import Subset, holdout_quality, train_subsets
-from churnkit.plans.customer_jobs import CHURN_FEATURES, churn_labeled_vectors, monthly_labeled_vectors
+from churnkit.operators.watchlist import churn_watchlist
+from churnkit.plans.customer_jobs import (
+    CHURN_FEATURES,
+    CHURN_LABEL,
+    churn_labeled_vectors,
+    monthly_labeled_vectors,
+    ranked_monthly_vectors,
+    raw_export,
+)
 from churnkit.session import work_dir
 
 WIDTH = len(CHURN_FEATURES)
@@ -67,3 +76,28 @@ def combined_exports_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return first.alias("a").join(second.alias("b"), "uid").select(
         "uid", F.col("a.label").alias("churn_label"), F.col("b.label").alias("monthly_label"),
         F.concat("a.features", "b.features").alias("features"))
+
+
+def churn_watchlist_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted churn of the customers whose label is not known yet, and the reasons for it.
+
+    The model and its scaling are saved in ``model_dir``, and customers are scored by the saved copy.
+    """
+    train, _, scaler = _split_and_scaling(spark, data_dir)
+    path = model_dir or work_dir(spark, "churn-model")
+    scaler.save(spark, f"{path}/scaling")
+    linear.train_gradient_descent(scaler.transform(train), linear.LOGISTIC, 20, WIDTH).save(spark, f"{path}/logistic")
+    saved = Standardizer.load(spark, f"{path}/scaling"), linear.LinearModel.load(spark, f"{path}/logistic")
+    return churn_watchlist(raw_export(spark, data_dir, "cust_churn"), CHURN_LABEL, CHURN_FEATURES, *saved)
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of similar customers of the second export, and how often each churns.
+
+    Features are compared by their ranks among all rows, as a share of the rows, so amounts of
+    money and flags weigh alike.
+    """
+    ranked = ranked_monthly_vectors(spark, data_dir)
+    n = ranked.count()
+    shares = ranked.select("label", F.transform("features", lambda rank: rank / F.lit(n)).alias("features"))
+    return find_segments(shares, "features", "label").withColumnRenamed("rate", "churn_rate")

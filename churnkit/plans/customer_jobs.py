@@ -168,15 +168,20 @@ def pearson_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_matrix(vecs, "features", MONTHLY_FEATURES, "pearson")
 
 
-def spearman_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of mean ranks for every pair of monthly features."""
+def ranked_monthly_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label and features of the monthly vectors, each value replaced by its mean rank."""
     checkpoint_root(spark)
     # row ids are materialised once so every use of a row (exploded, ranked, reassembled)
     # sees the same id even if a task is retried
-    vecs = monthly_labeled_vectors(spark, data_dir).withColumn(
-        "_row", F.monotonically_increasing_id()
+    vecs = monthly_labeled_vectors(spark, data_dir).select(
+        F.struct(F.monotonically_increasing_id().alias("id"), "label").alias("_row"), "features"
     ).checkpoint(eager=True)
-    ranked = stats.rank_features(vecs, "_row", "features")
+    return stats.rank_features(vecs, "_row", "features").select("_row.label", "features")
+
+
+def spearman_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of mean ranks for every pair of monthly features."""
+    ranked = ranked_monthly_vectors(spark, data_dir)
     return stats.correlation_matrix(ranked, "features", MONTHLY_FEATURES, "spearman")
 
 

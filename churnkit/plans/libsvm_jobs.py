@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators import classifiers, linear, metrics, stats
+from churnkit.operators.calibration import calibration_steps
 from churnkit.operators.scaling import Standardizer, fit_standardizer
 from churnkit.functions.hashing import unit_hash
-from churnkit.functions.vectors import to_vector
+from churnkit.functions.vectors import sigmoid, to_vector
 from churnkit.operators.split import split_column
 from churnkit.operators.subsets import Subset, fold_scalings, holdout_quality, train_subsets
 from churnkit.operators.tree_rules import leaf_id, leaf_rules
@@ -379,6 +380,20 @@ def linear_model_comparison_job(spark: SparkSession, data_dir: str,
                                  "line_id")
 
 
+def score_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rates by predicted probability: the best fit that never falls.
+
+    Uses the 20-step logistic model of the comparison job and its test rows.
+    """
+    train, test = _split(valid_examples(spark, data_dir), 0.7)
+    scaler = fit_standardizer(train, "features", WIDTH)
+    model = linear.train_gradient_descent(scaler.transform(train), linear.LOGISTIC, 20, WIDTH)
+    scored = scaler.transform(test).select("label", model.margin(F.col("features")).alias("margin"))
+    return calibration_steps(scored, "margin", "label").select(
+        "step", sigmoid(F.col("min_score")).alias("min_probability"), sigmoid(F.col("max_score")).alias("max_probability"),
+        "n_rows", F.col("n_positive").alias("n_churned"), F.col("rate").alias("churn_rate"))
+
+
 def decision_tree_model(spark: SparkSession, data_dir: str):
     ex = valid_examples(spark, data_dir)
     train, test = _split(ex, 0.7)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnkit.plans.libsvm_jobs import save_scoring_model
 from churnkit.plans.request_jobs import scoring_model
 from churnkit.session import work_dir
 from churnkit.streaming import requests as stream_requests
@@ -55,3 +56,12 @@ def stream_latest_score_per_customer(spark: SparkSession, data_dir: str,
     stream_requests.latest_score_stream(spark, table_files(data_dir, "score_requests"),
                                         paths["model"], paths["table"], paths["checkpoint"])
     return stream_requests.latest_score_table(spark, paths["table"])
+
+
+def stream_churn_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Requests by which a customer turned from stay to churn, found in the request stream."""
+    paths = stream_requests.default_paths(out_dir or work_dir(spark, "stream-alerts"))
+    save_scoring_model(spark, data_dir, paths["model"])
+    stream_requests.prediction_stream(spark, table_files(data_dir, "score_requests"),
+                                      paths["model"], paths["table"], paths["checkpoint"])
+    return stream_requests.alert_table(spark, paths["table"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import requests
 from churnkit.operators.linear import LinearModel
+from churnkit.operators.scaling import Standardizer
 from churnkit.streaming.common import (
     latest_per_key,
     merge_batch,
@@ -118,5 +119,36 @@ def latest_score_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_versioned(spark, table_dir, LATEST_SCHEMA)
 
 
+def prediction_stream(spark: SparkSession, source_dir: str, model_dir: str, table_dir: str,
+                      checkpoint_dir: str, file_glob: str = "*.parquet",
+                      max_files_per_trigger: int | None = None, width: int = 12) -> None:
+    """Score every valid request once with a saved scaling and model, as requests arrive.
+
+    ``model_dir`` holds the folders ``scaling`` and ``logistic``. Retries and copies are dropped by
+    request_id in the state store. Runs until the files available at start are processed.
+    """
+    scaler = Standardizer.load(spark, os.path.join(model_dir, "scaling"))
+    model = LinearModel.load(spark, os.path.join(model_dir, "logistic"))
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        scored = model.transform(scaler.transform(batch))
+        write_batch(scored.select("request_id", "uid", "sent_at", "probability", "prediction"), table_dir, batch_id)
+
+    stream = requests.scorable(parquet_stream(spark, source_dir, file_glob, max_files_per_trigger), width)
+    query = (stream.select("request_id", "uid", "sent_at", "features").dropDuplicates(["request_id"])
+             .writeStream.foreachBatch(score).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    run_to_end(query)
+
+
+def alert_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The alerts that follow from all requests scored so far.
+
+    A request that arrives late takes its place among its customer's requests, so alerts are
+    found anew from the table of predictions: the late one may add, withdraw or change some.
+    """
+    return requests.churn_alerts(latest_per_key(read_batches(spark, table_dir, LATEST_SCHEMA), "request_id"))
+
+
 def default_paths(root: str) -> dict:
     return {k: os.path.join(root, k) for k in ("model", "table", "checkpoint")}
