@@ -1,12 +1,14 @@
 """Main text of web pages: flat text blocks, classified by a decision tree.
 
 A page becomes a row of text blocks without nesting. Each block is judged by its number of words
-and its share of linked words, by those of its neighbours, and by the kind of region around it.
-The tree is trained on a few small labelled pages.
+and its share of linked words, by those of two neighbours on either side, by whether it is a
+heading, and by the kind of region around it. Pages that name no regions are thus judged by the
+shape of their text alone. The tree is trained on small labelled pages of both kinds.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -37,9 +39,11 @@ SIDE_NAMES = set(
     "sponsor sponsored subscribe subscription toolbar topbar widget".split()
 )
 MAIN_NAMES = {"article", "content", "main", "post", "story", "entry"}
+HEADINGS = {f"h{level}" for level in range(1, 7)}
+#: Of the block itself, then of the blocks one and two before it and after it.
 FEATURES = [
-    "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
-    "in_main", "in_side", "page_has_main",
+    "words", "link_density", "words_before", "link_density_before", "words_2_before", "link_density_2_before",
+    "words_after", "link_density_after", "words_2_after", "link_density_2_after", "heading", "region",
 ]
 
 
@@ -56,6 +60,7 @@ class Block:
     linked: int
     in_main: bool
     in_side: bool
+    heading: bool
     label: bool
 
 
@@ -66,6 +71,7 @@ class Element:
     in_main: bool
     in_side: bool
     linked: bool
+    heading: bool
     label: bool
 
 
@@ -77,7 +83,7 @@ class BlockReader(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, False, False, False, False)]
+        self.open = [Element("", False, False, False, False, False, False)]
         self.parts: list[tuple[str, bool]] = []
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -101,6 +107,7 @@ class BlockReader(HTMLParser):
             around.in_main or main,
             around.in_side or side,
             around.linked or tag == "a",
+            around.heading or tag in HEADINGS,
             around.label or "data-main" in named,
         ))
 
@@ -123,7 +130,7 @@ class BlockReader(HTMLParser):
         if text and not self.open[-1].hidden:
             linked = sum(len(t.split()) for t, is_link in self.parts if is_link)
             here = self.open[-1]
-            self.blocks.append(Block(text, text.count(" ") + 1, linked, here.in_main, here.in_side, here.label))
+            self.blocks.append(Block(text, text.count(" ") + 1, linked, here.in_main, here.in_side, here.heading, here.label))
         self.parts = []
 
 
@@ -137,13 +144,19 @@ def text_blocks(html: str | None) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[list[float]]:
-    """One row of ``FEATURES`` per block; the page's edges count as blocks without words."""
-    sizes = [(0.0, 0.0), *((float(b.words), b.linked / b.words) for b in blocks), (0.0, 0.0)]
-    has_main = float(any(b.in_main and not b.in_side for b in blocks))
-    return [
-        [*sizes[k + 1], *sizes[k], *sizes[k + 2], float(b.in_main), float(b.in_side), has_main]
-        for k, b in enumerate(blocks)
-    ]
+    """One row of ``FEATURES`` per block; beyond the page's edges lie blocks without words.
+
+    ``region`` is 1 inside the article, -1 around it or in a part such as a menu, and 0 where the
+    page doesn't tell.
+    """
+    edge = [(0.0, 0.0)] * 2
+    sizes = [*edge, *((float(b.words), b.linked / b.words) for b in blocks), *edge]
+    has_main = any(b.in_main and not b.in_side for b in blocks)
+    rows = []
+    for k, b in enumerate(blocks, 2):
+        region = -1.0 if b.in_side or has_main and not b.in_main else float(b.in_main)
+        rows.append([*sizes[k], *sizes[k - 1], *sizes[k - 2], *sizes[k + 1], *sizes[k + 2], float(b.heading), region])
+    return rows
 
 
 _LONG = "The river rose again last night and the old bridge was closed until the engineers had looked at every pillar of it."
@@ -152,7 +165,7 @@ _LEGAL = "<p>Copyright by the publishers. All rights reserved, also for pictures
 _OFFER = "<p>Buy one pair of shoes today and get the second pair for half of the price, only in our shops and only this week."
 _REPLY = "<p>I read this twice and I still think that the bridge should have been closed a year ago, as my neighbour said."
 
-#: Small made-up pages for training; ``data-main`` marks their main text.
+#: Small made-up pages with the oddities of real ones; ``data-main`` marks their main text.
 LABELLED_PAGES = [
     f"<nav>{_MENU}</nav><article data-main><h1>Bridge closed</h1><p>{_LONG}<p>Ha.<p>{_LONG} {_LONG}</article><footer>{_LEGAL}</footer>",
     f"<header>{_MENU}</header><div class=ad>{_OFFER}</div><main data-main><h2>Bridge</h2><p>{_LONG}<ul><li>one<li><a href=x>two</a></ul></main>",
@@ -166,18 +179,61 @@ LABELLED_PAGES = [
 ]
 
 
+def shaped_page(draw: random.Random) -> str:
+    """A made-up labelled page: menus, notices, an article and a footer of varied lengths.
+
+    Only the shape matters, so all words are the same. Half of the pages name their regions; in
+    these, blocks of any shape occur inside and around the article, as the names tell enough.
+    """
+    named = draw.random() < 0.5
+
+    def words(low: int, high: int) -> str:
+        return "word " * draw.randint(low, high)
+
+    def part(tag: str, content: str) -> str:
+        return f"<{tag}>{content}</{tag}>" if named else f"<div>{content}</div>"
+
+    def links() -> str:
+        between = draw.choice(["<li>", " "])
+        return part("nav", between + between.join(f"<a href=x>{words(1, 4)}</a>" for _ in range(draw.randint(2, 9))))
+
+    def notices(most: int) -> str:
+        link = "<a href=x>word</a>"
+        size = 120 if named else 18
+        return "".join(part("aside", words(1, size) + draw.choice(["", "", link])) for _ in range(draw.randint(0, most)))
+
+    def paragraph() -> str:
+        text = words(1, 14) if draw.random() < (0.5 if named else 0.15) else words(15, 150)
+        if named and draw.random() < 0.5:
+            text = f"<a href=x>{text}</a>"
+        return f"<p data-main>{text}{draw.choice(['', '', '', '<a href=x>word word</a> word'])}</p>"
+
+    heading = f"<h1 data-main>{words(1, 15)}</h1>" if draw.random() < 0.9 else ""
+    article = heading + "".join(
+        paragraph() + (f"<h2 data-main>{words(1, 8)}</h2>{paragraph()}" if draw.random() < 0.15 else "")
+        for _ in range(draw.randint(1, 10)))
+    after = notices(3) + (links() if draw.random() < 0.4 else "") + part("footer", words(2, 20))
+    return (links() if draw.random() < 0.9 else "") + notices(2) + part("article", article) + after
+
+
+def training_pages(n: int = 2_000, seed: int = 1) -> list[str]:
+    """The labelled pages, each many times so that their oddities count, and ``n`` of varied shapes."""
+    draw = random.Random(seed)
+    return LABELLED_PAGES * (n // 50) + [shaped_page(draw) for _ in range(n)]
+
+
 def train_block_tree(spark: SparkSession, pages: list[str] | None = None) -> tuple:
     """A decision tree for blocks, from pages in which ``data-main`` marks the main text.
 
     Returns nested (feature, threshold, tree if at most, tree if above); leaves are true or false.
     """
     rows = []
-    for page in pages or LABELLED_PAGES:
+    for page in pages or training_pages():
         blocks = text_blocks(page)
         rows += [[*f, float(b.label)] for f, b in zip(block_features(blocks), blocks, strict=True)]
     table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*FEATURES, "label"]))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
-    model = DecisionTreeClassifier(maxDepth=6, seed=1).fit(vectors)
+    model = DecisionTreeClassifier(maxDepth=12, minInstancesPerNode=5, seed=1).fit(vectors)
     lines = iter(model.toDebugString.splitlines()[1:])
 
     def subtree() -> tuple | bool:
@@ -208,7 +264,9 @@ def main_text(html: str | None, tree: tuple | bool) -> str:
 def extract_main_text(pages: DataFrame, tree: tuple | bool) -> DataFrame:
     """page_id, url and main text of every row of ``pages`` (page_id, url, html).
 
-    A null or empty page has an empty text. Pages are read whole, whatever their length.
+    A null or empty page has an empty text, and a repeated row gives its text again. Pages are read
+    whole, whatever their length. Where a page names no regions, a very short paragraph at the
+    edge of the article may be taken for a notice.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

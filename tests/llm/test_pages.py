@@ -2,10 +2,23 @@
 
 import base64
 import hashlib
+import os
+import random
+import re
 
 import pytest
 
-from churnkit.llm.html_text import LABELLED_PAGES, extract_main_text, main_text, text_blocks, train_block_tree
+from churnkit.llm.html_text import (
+    FEATURES,
+    LABELLED_PAGES,
+    block_features,
+    extract_main_text,
+    is_main,
+    main_text,
+    shaped_page,
+    text_blocks,
+    train_block_tree,
+)
 from churnkit.llm.warc import ARC_FIELDS, arc_records, archive_round_trip
 
 ARTICLE = "A storm crossed the whole island in the night, and the ferry stayed in the harbour until the wind had gone."
@@ -31,6 +44,47 @@ def test_article_without_its_surroundings(spark, tree):
     assert texts == {1: f"Storm & sea\n\n{ARTICLE}\n\nYes. No.", 2: "", 3: ""}
 
 
+def test_article_of_a_page_without_named_regions(tree):
+    page = f"""<div><a href=a>Home</a> <a href=b>News</a></div><div>Log in</div><h1>Storm at sea</h1><p>{ARTICLE}</p>
+        <p>{ARTICLE} {ARTICLE}</p><div>Buy shoes now and save half of the price</div><div>Copyright 2020 by the paper</div>"""
+    assert main_text(page, tree) == f"Storm at sea\n\n{ARTICLE}\n\n{ARTICLE} {ARTICLE}"
+
+
+def used_features(tree):
+    return {FEATURES[tree[0]]} | used_features(tree[2]) | used_features(tree[3]) if isinstance(tree, tuple) else set()
+
+
+def shares(pages, tree):
+    """Of the marked text and of all found text, the share of characters that is both."""
+    marked = found = both = 0
+    for page in pages:
+        blocks = text_blocks(page)
+        for block, features in zip(blocks, block_features(blocks), strict=True):
+            size, is_found = len(block.text), is_main(features, tree)
+            marked, found, both = marked + size * block.label, found + size * is_found, both + size * (block.label and is_found)
+    return both / marked, both / found
+
+
+def test_tree_judges_unseen_pages_by_words_and_neighbours(tree):
+    assert {"words", "link_density", "words_before", "words_after", "link_density_before", "link_density_after"} <= used_features(tree)
+    draw = random.Random(99)
+    assert min(shares([shaped_page(draw) for _ in range(300)], tree)) > 0.97
+
+
+def test_sample_pages_with_and_without_their_regions(spark, tree, data_root):
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).where("html is not null").select("html").collect()
+    pages = [r.html.replace("<article>", "<article data-main>") for r in rows]
+    assert shares(pages, tree) == (1, 1)
+    plain = [re.sub("<(/?)(article|nav|footer)", r"<\1div", p).replace(' class="ad"', "") for p in pages]
+    assert min(shares(plain, tree)) > 0.95
+
+
+def test_pages_with_more_columns_repeated_rows_and_none(spark, tree):
+    rows = spark.createDataFrame([(1, "u", "<p>" + ARTICLE, "x", 5)] * 2, "page_id long, url string, html string, text string, words int")
+    assert [tuple(r) for r in extract_main_text(rows, tree).collect()] == [(1, "u", ARTICLE)] * 2
+    assert extract_main_text(rows.where("false"), tree).collect() == []
+
+
 def archive(name, version, records):
     head = f"{version} 0 Test\n{' '.join(ARC_FIELDS[version])}\n".encode()
     content = f"filedesc://{name} 0.0.0.0 20200101 text/plain {len(head)}\n".encode() + head + b"\n"
