@@ -50,9 +50,11 @@ def header_values(header: bytes) -> dict[str, str]:
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and body of every record behind an ARC file's version block.
 
-    Raises ValueError for an unknown version, a header line without all fields, or a body that is
-    shorter than declared.
+    The file may be compressed by gzip, as a whole or record by record. Raises ValueError for an
+    unknown version, a header line without all fields, or a body that is shorter than declared.
     """
+    if content[:2] == b"\x1f\x8b":
+        content = gzip.decompress(content)
     at, fields = 0, ARC_FIELDS[1]
     while at < len(content):
         if content[at:at + 1] in (b"\n", b"\r"):
@@ -118,13 +120,18 @@ def mark_revisits(records: DataFrame) -> DataFrame:
     """Turn all but the first record of equal payloads into revisits of it.
 
     The first has the smallest number, then identifier. Adds refers_to, the identifier of the
-    record that a revisit repeats.
+    record that a revisit repeats. Payloads that make up more than a thousandth of all records, of
+    which there are at most a thousand, stay where they are; only rarer ones are moved for the join.
     """
     order = F.struct(F.coalesce("number", F.lit((1 << 63) - 1)).alias("number"), F.col("record_id").alias("first_id"))
-    first = records.groupBy("payload_digest").agg(F.min(order).alias("first")).select("payload_digest", "first.first_id")
+    groups = records.groupBy("payload_digest").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
+    groups = materialise(groups.select("payload_digest", "first.first_id", "n"), "payload-groups")
+    frequent = F.col("n") * 1000 > (groups.agg(F.sum("n")).first()[0] or 0)
+    common = F.broadcast(groups.where(frequent).drop("n"))
+    rare = records.join(common, "payload_digest", "left_anti").join(groups.where(~frequent).drop("n"), "payload_digest")
     repeats = F.col("record_id") != F.col("first_id")
     return (
-        records.join(first, "payload_digest")
+        records.join(common, "payload_digest").unionByName(rare)
         .withColumn("refers_to", F.when(repeats, F.col("first_id")))
         .withColumn("warc_type", F.when(repeats, "revisit").otherwise(F.col("warc_type")))
         .withColumn("payload", F.when(~repeats, F.col("payload")))

@@ -1,6 +1,7 @@
 """HTML extraction and archive conversion, on pages made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -112,6 +113,15 @@ def test_archives_of_both_versions_survive_the_round_trip(spark, scratch):
         assert (row.warc_type, row.refers_to_number) == (("revisit", first[row.number]) if row.number in first else ("response", None))
 
 
+def test_compressed_archives_and_a_very_frequent_payload(spark, scratch):
+    bodies = [(f"http://h/{n}", http(n, b"same" if n % 2 else b"own %d" % n)) for n in range(3000)]
+    (name, plain), (_, rest) = archive("a.arc.gz", 1, bodies[:1500]), archive("b.arc.gz", 1, bodies[1500:])
+    cut = plain.index(b"http://h/700 ")
+    files = [(name, gzip.compress(plain[:cut]) + gzip.compress(plain[cut:])), ("b.arc.gz", gzip.compress(rest))]
+    rows = archive_round_trip(spark.createDataFrame(files, "archive string, content binary"), scratch).collect()
+    assert {r.number: r.refers_to_number for r in rows} == {n: 1 if n % 2 and n > 1 else None for n in range(3000)}
+
+
 def test_damaged_archives_are_refused():
     _, content = archive("a.arc", 1, [("http://h/", b"body")])
     with pytest.raises(ValueError, match="cut off"):
