@@ -91,8 +91,8 @@ def row_failures(raw: DataFrame, source: str, label_col: str, feature_cols: Sequ
 def column_parse_profile(raw: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
     """Per column: n_rows, n_missing, n_malformed, n_parsed, n_distinct parsed values, min, max.
 
-    Rows are unpivoted to (column, status, value) and counted in one grouped aggregation;
-    distinct values are counted from a second, map-side-combined grouping on (column, value).
+    Rows are unpivoted and counted by column, status and value in one pass; everything else is
+    added up from these counts.
     """
     long = raw.select(
         F.inline(F.array(*[
@@ -101,23 +101,15 @@ def column_parse_profile(raw: DataFrame, source: str, columns: Sequence[str]) ->
             for c in columns
         ]))
     )
-    counts = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("status") == "missing").alias("n_missing"),
-        F.count_if(F.col("status") == "malformed").alias("n_malformed"),
-        F.count_if(F.col("status") == "parsed").alias("n_parsed"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    )
-    distinct = (
-        long.filter(F.col("v").isNotNull())
-        .groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
-    )
-    return counts.join(distinct, "column", "left").select(
-        F.lit(source).alias("source"), "column", "n_rows", "n_missing", "n_malformed", "n_parsed",
-        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"), "min", "max",
-    )
+    values = long.groupBy("column", "status", "v").agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_with(status: str) -> F.Column:
+        return F.sum(F.when(F.col("status") == status, F.col("n")).otherwise(F.lit(0))).alias(f"n_{status}")
+
+    return values.groupBy("column").agg(
+        F.sum("n").alias("n_rows"), rows_with("missing"), rows_with("malformed"), rows_with("parsed"),
+        F.count("v").alias("n_distinct"), F.min("v").alias("min"), F.max("v").alias("max"),
+    ).select(F.lit(source).alias("source"), "*")
 
 
 def target_value_profile(raw: DataFrame, source: str, label_cols: Sequence[str]) -> DataFrame:

@@ -7,9 +7,6 @@ aggregation absorbs very frequent words before the shuffle.
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,48 +39,16 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "word", "count")
 
 
-def _misra_gries(batches, k: int):
-    """Per-partition summary: counts reduced to at most k words, plus the partition's total."""
-    counts: Counter = Counter()
-    total = 0
-    for pdf in batches:
-        total += len(pdf)
-        counts.update(pdf["word"].value_counts().to_dict())
-    if len(counts) > k:
-        cut = sorted(counts.values(), reverse=True)[k]
-        counts = Counter({w: c - cut for w, c in counts.items() if c > cut})
-    yield pd.DataFrame({
-        "word": list(counts.keys()) + [None],
-        "count": list(counts.values()) + [total],
-        "is_total": [False] * len(counts) + [True],
-    })
-
-
 def heavy_hitters(lines: DataFrame, support: float = 0.001, counters: int = 3999,
                   line_col: str = "line") -> DataFrame:
-    """Frequent words with bounded count error in one pass (mergeable Misra-Gries summaries).
+    """Frequent words with bounded count error, from one pass with a mergeable sketch.
 
-    Each partition keeps at most ``counters`` words; summaries are summed per word and pruned
-    again by the (counters+1)-th largest sum, so every kept estimate undercounts by at most
-    T/(counters+1) for T words in all. The reported count adds half that bound, which centres
-    the error at T/(2(counters+1)); words whose count reaches ``support * T`` are reported.
+    The sketch tracks four words per counter, which keeps the error of every count below
+    T/(counters+1) for T words in all. Words whose count reaches ``support * T`` are reported.
     Columns: word, count_approx.
     """
-    k = counters
-    summaries = words(lines, line_col).mapInPandas(
-        lambda it: _misra_gries(it, k), "word string, count long, is_total boolean"
-    ).persist()
-    total = summaries.filter("is_total").agg(F.sum("count")).first()[0] or 0
-    merged = summaries.filter(~F.col("is_total")).groupBy("word").agg(
-        F.sum("count").alias("count")
+    found = words(lines, line_col).agg(
+        F.expr(f"approx_top_k(word, {counters}, {4 * counters})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    # (k+1)-th largest merged counter, or 0 when fewer words survive
-    kth = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("count").alias("m")
-    ).first()
-    cut = kth["m"] if kth["n"] > k else 0
-    half_bound = total // (2 * (k + 1))
-    out = merged.select(
-        "word", (F.col("count") - F.lit(cut) + F.lit(half_bound)).cast("bigint").alias("count_approx")
-    ).filter(F.col("count_approx") >= F.lit(support * total))
-    return out
+    return found.select("total", F.inline("top")).filter(F.col("count") >= F.lit(support) * F.col("total")).select(
+        F.col("item").alias("word"), F.col("count").alias("count_approx"))

@@ -16,7 +16,7 @@ from churnkit.operators import classifiers, linear, metrics, prepare, selection,
 from churnkit.operators.scaling import fit_standardizer
 from churnkit.operators.split import split_column
 from churnkit.plans.libsvm_jobs import compare_linear_models
-from churnkit.session import checkpoint_root, read_table, work_dir
+from churnkit.session import checkpoint_root, read_table, small_result, work_dir
 from churnkit.sources import libsvm
 from churnkit.sources.csv import read_export_csv, write_export_csv
 
@@ -157,10 +157,10 @@ def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     both = pear.join(spear, "feature_index")
     # 22 rows: a tiny unpartitioned window
     order = Window.orderBy(F.col("pearson").isNull(), F.abs("pearson").desc(), "feature_index")
-    return both.select(
+    return small_result(both.select(
         names[F.col("feature_index")].alias("feature"), "pearson", "spearman",
         F.row_number().over(order).cast("int").alias("strength_rank"),
-    )
+    ), vecs)
 
 
 def pearson_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,10 +228,10 @@ def _profile_export(spark: SparkSession, data_dir: str, source: str, correlation
         corr = stats.feature_label_pearson(vecs, "features", "label", width)
     else:
         corr = stats.feature_label_spearman(vecs, "features", "label", width)
-    return profile.join(corr, "feature_index").select(
+    return small_result(profile.join(corr, "feature_index").select(
         "feature", F.col("feature_index").alias("position"), "n_rows", "mean", "variance",
         "num_nonzeros", "norm_l2", "max", correlation,
-    )
+    ), vecs)
 
 
 def churn_profile_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -294,7 +294,7 @@ def monthly_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     test = vecs.filter(F.col("split") == "test")
     width = len(MONTHLY_FEATURES)
     scaler = fit_standardizer(train, "features", width)
-    return compare_linear_models(scaler.transform(train), scaler.transform(test), width, "uid")
+    return small_result(compare_linear_models(scaler.transform(train), scaler.transform(test), width, "uid"), vecs)
 
 
 def churn_end_to_end_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -352,7 +352,7 @@ def churn_end_to_end_training(spark: SparkSession, data_dir: str, out_dir: str |
     )
     areas = metrics.curve_areas(scored, ["model"], "label", "s").select(
         "model", F.col("area_under_roc").alias("roc_score"))
-    return acc.join(areas, "model")
+    return small_result(acc.join(areas, "model"), scored, tagged)
 
 
 def churn_feature_selection(spark: SparkSession, data_dir: str, k: int = 5,

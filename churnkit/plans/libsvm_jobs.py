@@ -18,7 +18,7 @@ from churnkit.functions.vectors import sigmoid, to_vector
 from churnkit.operators.split import split_column
 from churnkit.operators.subsets import Subset, fold_scalings, holdout_quality, train_subsets
 from churnkit.operators.tree_rules import leaf_id, leaf_rules
-from churnkit.session import read_table, work_dir
+from churnkit.session import read_table, small_result, work_dir
 from churnkit.sources import libsvm
 
 WIDTH = 12
@@ -58,7 +58,7 @@ def svm_feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFra
     ex = valid_examples(spark, data_dir).persist()
     pear = stats.feature_label_pearson(ex, "features", "label", WIDTH)
     spear = stats.feature_label_spearman(ex, "features", "label", WIDTH)
-    return pear.join(spear, "feature_index").orderBy("feature_index")
+    return small_result(pear.join(spear, "feature_index").orderBy("feature_index"), ex)
 
 
 def fitted_scaling(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Standardizer]:
@@ -310,7 +310,7 @@ def _holdout_report(scored: DataFrame, models_col: str, score_col: str) -> DataF
         F.count(F.lit(1)).alias("n_test"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
     )
-    return acc.join(pivoted, models_col)
+    return small_result(acc.join(pivoted, models_col), scored)
 
 
 def naive_bayes_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:

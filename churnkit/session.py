@@ -51,3 +51,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever store the path names."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def small_result(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Compute a result of a few rows, such as a report, and release the data cached for it."""
+    rows = result.collect()
+    for data in cached:
+        data.unpersist()
+    return result.sparkSession.createDataFrame(rows, result.schema)
