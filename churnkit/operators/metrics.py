@@ -75,9 +75,9 @@ def curve_points(df: DataFrame, keys: Sequence[str] = (), label_col: str = "labe
         totals = ordered.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
         joined = ordered.join(totals, keys)
     else:
-        # two scalars, fetched once and inlined as literals
+        # two scalars, fetched once and inlined as literals; a Python integer alone would become an int
         p_total, n_total = ordered.agg(F.sum("pos"), F.sum("neg")).first()
-        joined = ordered.withColumn("P", F.lit(p_total or 0)).withColumn("N", F.lit(n_total or 0))
+        joined = ordered.withColumn("P", F.lit(p_total or 0).cast("bigint")).withColumn("N", F.lit(n_total or 0).cast("bigint"))
     return joined.select(
         *keys,
         F.col("score").alias("threshold"),
@@ -101,7 +101,8 @@ def curve_areas(df: DataFrame, keys: Sequence[str] = (), label_col: str = "label
     """
     keys = list(keys)
     pts = curve_points(df, keys, label_col, score_col)
-    tp, fp, tp0, fp0 = F.col("tp"), F.col("fp"), F.col("tp_prev"), F.col("fp_prev")
+    # products of counts pass the range of integers, so they are taken of doubles
+    tp, fp, tp0, fp0 = (F.col(c).cast("double") for c in ("tp", "fp", "tp_prev", "fp_prev"))
     P, N = F.col("P"), F.col("N")
     roc_piece = (fp - fp0) * (tp + tp0) / F.lit(2.0)
     prec = tp / (tp + fp)
@@ -114,7 +115,7 @@ def curve_areas(df: DataFrame, keys: Sequence[str] = (), label_col: str = "label
         F.first("N").alias("N"),
     )
     roc = (F.when(P == 0, F.lit(0.0)).when(N == 0, F.lit(1.0))
-           .otherwise(F.col("roc_sum") / (P * N)))
+           .otherwise(F.col("roc_sum") / (P.cast("double") * N)))
     pr = (F.when(P == 0, F.lit(0.0)).when(N == 0, F.lit(1.0))
           .otherwise(F.col("pr_sum") / P))
     return agg.select(
@@ -185,7 +186,7 @@ def lift_by_part(scored: DataFrame, score_col: str, label_col: str, tie_cols: Se
     total, positive = total or 0, positive or 0
     first, end = F.col("n_before"), F.col("n_before") + F.col("n")
     part_of = lambda place: F.floor(place * parts / F.lit(max(total, 1))).cast("int")
-    start_of = lambda part: F.ceil(part * F.lit(total) / parts).cast("long")
+    start_of = lambda part: F.ceil(part * F.lit(total).cast("bigint") / parts).cast("long")
     rows = ranked.withColumn("part", F.explode(F.sequence(part_of(first), part_of(end - 1)))).withColumn(
         "n", F.least(end, start_of(F.col("part") + 1)) - F.greatest(first, start_of(F.col("part"))))
     counted = rows.groupBy("part").agg(

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from churnkit.operators import metrics
 from churnkit.operators import requests as req_ops
 from churnkit.plans import customer_jobs, libsvm_jobs, request_jobs, text_jobs
 from tests.helpers import duckdb_rows
@@ -79,6 +80,13 @@ def test_binned_roc_close_to_exact(spark, sf001):
     assert abs(binned["roc_binned"] - exact) <= 0.005
 
 
+def test_binned_roc_of_many_rows(spark):
+    """The positives times the negatives pass the range of an int."""
+    scored = spark.range(100_000).selectExpr("id % 2 AS label", "id / 100000D AS score")
+    row = metrics.binned_roc(scored).first()
+    assert abs(row.roc_binned - 0.5) < 0.005 and row.n_bins <= 1000
+
+
 def test_top_words_agree_with_sql(spark, sf001):
     cols, rows = duckdb_rows(sf001, "SELECT count(*) FROM text_lines")
     assert rows[0][0] > 0
