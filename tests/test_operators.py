@@ -134,6 +134,14 @@ def test_curve_areas_edge_cases_and_closed_form(spark):
     assert (r["area_under_roc"], r["area_under_pr"]) == (1.0, 1.0)
 
 
+def test_exact_areas_of_many_margins(spark):
+    """The positives times the negatives pass the range of an int."""
+    scored = spark.range(100_000).selectExpr("id % 2 AS label", "id - 50000D AS margin")
+    row = metrics.curve_areas(scored, (), "label", "margin").first()
+    assert (row.n_rows, row.n_pos) == (100_000, 50_000)
+    assert row.area_under_roc == pytest.approx(0.50001, abs=1e-9)  # a positive is above 25,000.5 negatives on average
+
+
 def test_roc_matches_spark_evaluator(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
