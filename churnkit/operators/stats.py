@@ -135,13 +135,14 @@ def with_mean_ranks(long: DataFrame, keys: Sequence[str], value_col: str) -> Dat
 
     A value that holds more than a thousandth of all rows would send them to one task of a join.
     There are at most a thousand such values, so their ranks are broadcast; only rows of rarer
-    values are moved.
+    values are moved. Ranks of rarer values are merged with them: their number grows with the data,
+    and compressed they look small enough to broadcast long after they fill the driver's memory.
     """
     ranks = _ranks_and_counts(long, keys, value_col)
     total = ranks.agg(F.sum("n")).first()[0] or 0
     frequent, on = F.col("n") * 1000 > total, [*keys, value_col]
     heavy = F.broadcast(ranks.where(frequent).drop("n"))
-    rare = long.join(heavy, on, "left_anti").join(ranks.where(~frequent).drop("n"), on)
+    rare = long.join(heavy, on, "left_anti").join(ranks.where(~frequent).drop("n").hint("merge"), on)
     return long.join(heavy, on).unionByName(rare)
 
 

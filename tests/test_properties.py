@@ -60,3 +60,10 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
     assert "ReadSchema: struct<line_id:bigint,line:string>" in parse_plan
     quarantine_plan = _plan(request_jobs.request_quarantine(spark, sf001))
     assert "sent_at" not in quarantine_plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_ranks_of_rare_values_are_not_broadcast(spark):
+    """Their number grows with the data, so they must not pass through the driver."""
+    ranked = stats.with_mean_ranks(spark.range(3000).selectExpr("1 AS k", "double(id) AS v"), ["k"], "v")
+    assert all(r["rank"] == r["v"] + 1 for r in ranked.collect())
+    assert "SortMergeJoin" in ranked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
