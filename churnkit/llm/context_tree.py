@@ -1,20 +1,21 @@
-"""Text scores by context-tree weighting over the bytes of words.
+"""Text scores by context-tree weighting over the bytes of texts.
 
-A byte is predicted bit by bit. Every bit has, for each context of 0 to 5 preceding bytes of its
-word, a Krichevsky-Trofimov estimate from the corpus; context-tree weighting mixes the estimates
-of all depths by how well they would have coded the corpus. A text's score is the sum over its
-words, each closed by a blank, and its end.
+A byte is predicted bit by bit. Every bit has, for each context of 0 to 6 preceding bytes of its
+text, a Krichevsky-Trofimov estimate from the corpus; context-tree weighting mixes the estimates
+of all depths by how well they would have coded the corpus. Contexts run on from word to word, so
+the order of words counts. A text's score is the sum over its words, each closed by a blank, and
+its end.
 
-Texts are read once, in chunks that keep each distinct word once; words in turn are scored in
-chunks that keep each distinct context once. Corpus-wide counts and scores are looked up for those
-and not for every occurrence.
+Texts are read once, in chunks that keep each distinct word and context once. Corpus-wide counts
+and scores are looked up for those and not for every occurrence. A chunk's contexts travel in
+packed slices, one for each two latest bytes.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -28,10 +29,13 @@ from churnkit.llm.words import blank_words
 
 DEPTH = 6
 CHUNK_TOKENS = 5_000_000
-CHUNK_WORDS = 120_000
+BLOCK_TOKENS = 250_000
+WAITING_CONTEXTS = 3_000_000
 GROUP_CONTEXTS = 100_000
 END = b"\n"
 HALF = np.log(0.5)
+#: Slices of different chunks that are unpacked at a time.
+SLICES = 50
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -46,31 +50,78 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
 
 
-def word_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A key per byte of every word and its closing blank, and the byte's word.
+def word_contexts(words: list[bytes], starts: Sequence[int] = (0,)) -> tuple[np.ndarray, np.ndarray]:
+    """A key per byte of all words, each closed by a blank, and the byte's word.
 
-    A key has the preceding bytes of the word, the latest in the highest place, then the byte.
+    ``starts`` has the number of each text's first word. A key has the preceding bytes of the text,
+    be they of the same word or not, the latest in the highest place, then the byte.
     """
-    letters = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    sizes = np.array([len(w) + 1 for w in words])
-    word = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    keys = letters.copy()
-    for back in range(1, DEPTH + 1):
-        before = np.where(place >= back, np.roll(letters, back), 0)
-        keys |= before << 8 * (DEPTH + 1 - back)
-    return keys, word
+    letters = np.frombuffer(bytes(8) + b" ".join(words) + b" ", np.uint8)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    # the eight bytes before, read as a little-endian number, have the latest in the highest place
+    before = np.ndarray(len(letters) - 8, "<u8", letters, strides=(1,))
+    keys = (before >> 8 * (8 - DEPTH) << 8 | letters[8:]).astype(np.int64)
+    first = (np.cumsum(sizes) - sizes)[np.asarray(starts)]
+    for k in range(DEPTH):  # a text's first bytes have only k bytes before them
+        at = first + k
+        keys[at[at < len(keys)]] &= -1 << 8 * (DEPTH + 1 - k) | 255
+    return keys, np.repeat(np.arange(len(words)), sizes)
+
+
+def blocks(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Texts of so many tokens in blocks of about ``BLOCK_TOKENS``, with at most ``most`` texts."""
+    ends, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        full = int(np.searchsorted(ends, ends[first] - sizes[first] + BLOCK_TOKENS))
+        last = min(max(full, first + 1), first + most, len(sizes))
+        yield slice(first, last)
+        first = last
+
+
+def marked_contexts(words: list[bytes], tokens: list[np.ndarray], marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct contexts of texts, ascending, where each begins among all, and the marks of all.
+
+    ``tokens`` are the texts as numbers of ``words``; each has a mark from 0 to 255.
+    """
+    sizes = np.array([len(t) for t in tokens])
+    keys, word = word_contexts([words[t] for t in np.concatenate(tokens).tolist()], np.cumsum(sizes) - sizes)
+    marked = keys.astype(np.uint64) << 8 | np.repeat(marks.astype(np.uint8), sizes)[word]
+    marked.sort()
+    keys = (marked >> 8).astype(np.int64)
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[begins], begins, (marked & 255).astype(np.uint8)
+
+
+def added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several lists of distinct contexts and their counts as one, ascending."""
+    contexts = np.sort(np.concatenate([c for c, _ in counts]))
+    contexts = contexts[np.append(True, contexts[1:] != contexts[:-1])] if len(contexts) else contexts
+    total = np.zeros(len(contexts), np.int64)
+    for own, n in counts:
+        total[np.searchsorted(contexts, own)] += n
+    return contexts, total
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed differences, which are small where the numbers ascend."""
+    return zlib.compress(np.diff(numbers, prepend=0).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(data), np.int64))
 
 
 def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """Documents in chunks: their tokens as numbers of the chunk's distinct words.
 
-    Also counts how often each distinct word occurs in the chunk's training texts: all but those
-    whose ``crc32(doc_id)`` leaves 1 when divided by 5.
+    Also counts how often each distinct word and context occurs in the chunk's training texts: all
+    but those whose ``crc32(doc_id)`` leaves 1 when divided by 5. Contexts and their counts ``seen``
+    are packed in slices with the same ``latest`` two bytes.
     """
     types = {
         "chunk": pa.int64(), "doc_ids": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()),
         "tokens": pa.binary(), "words": pa.list_(pa.binary()), "counts": pa.list_(pa.int64()),
+        "latest": pa.list_(pa.int64()), "contexts": pa.list_(pa.binary()), "seen": pa.list_(pa.binary()),
     }
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +137,17 @@ def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
             for own, is_held in zip(tokens, held, strict=True):
                 if not is_held:
                     np.add.at(counts, own, 1)
-            row = [part << 32 | next(number), doc_ids, held, sizes, zlib.compress(np.concatenate(tokens), 1), words, counts]
+            found, waiting = [], 0
+            for block in blocks(np.array(sizes), len(sizes)):
+                contexts, begins, learned = marked_contexts(words, tokens[block], ~np.array(held[block]))
+                found.append((contexts, np.add.reduceat(learned, begins, dtype=np.int64)))
+                waiting += len(contexts)
+                if waiting > WAITING_CONTEXTS:
+                    found, waiting = [added_up(found)], 0
+            contexts, seen = added_up(found)
+            latest, at = np.unique(contexts >> 8 * (DEPTH - 1), return_index=True)
+            slices = ([packed(x) for x in np.split(column, at[1:])] for column in (contexts, seen))
+            row = [part << 32 | next(number), doc_ids, held, sizes, zlib.compress(np.concatenate(tokens), 1), words, counts, latest, *slices]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types.values(), strict=True)], names=list(types))
 
         for batch in batches:
@@ -104,38 +165,10 @@ def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         read,
         "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, "
-        "counts array<long>",
+        "counts array<long>, latest array<long>, contexts array<binary>, seen array<binary>",
     )
 
 
-def chunk_words(words: DataFrame) -> DataFrame:
-    """Counted ``words`` (item, n) in chunks with their distinct contexts and how often each occurs."""
-    names = ["chunk", "words", "n", "contexts", "counts"]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, waiting, size = TaskContext.get().partitionId(), count(), [], 0
-
-        def chunk() -> pa.RecordBatch:
-            table = pa.Table.from_batches(waiting)
-            own, n = table.column("item").to_pylist(), table.column("n").to_numpy()
-            keys, word = word_contexts(own)
-            contexts, at = np.unique(keys, return_inverse=True)
-            row = [own, n, contexts, np.bincount(at, n[word]).astype(np.int64)]
-            types = [pa.list_(pa.binary()), *[pa.list_(pa.int64())] * 3]
-            return pa.RecordBatch.from_arrays([pa.array([part << 32 | next(number)]), *(pa.array([x], t) for x, t in zip(row, types, strict=True))], names=names)
-
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.num_rows
-            if size >= CHUNK_WORDS:
-                yield chunk()
-                waiting, size = [], 0
-        if size:
-            yield chunk()
-
-    return words.mapInArrow(read, "chunk long, words array<binary>, n array<long>, contexts array<long>, counts array<long>")
-
-
 class Subtrees:
     """The context trees of all 255 bits of a byte, from two bytes of context downwards.
 
@@ -255,20 +288,48 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]
     return ({c: b.column(c)[k] for c in b.schema.names} for b in batches for k in range(b.num_rows))
 
 
-def word_scores(words: DataFrame) -> DataFrame:
-    """Add ``score``, the log10 probability of a word and its blank, to ``words`` (item, n)."""
-    chunks = materialise(chunk_words(words), "word-chunks")
-    contexts = materialise(counted(chunks, "contexts").withColumnRenamed("item", "context"), "context-counts")
-    found = looked_up(chunks, "contexts", context_scores(contexts).withColumnRenamed("context", "item"))
+def count_contexts(slices: DataFrame) -> DataFrame:
+    """context and n, its count over the ``slices`` (latest, contexts, seen) of all chunks."""
+
+    def add_up(table: pa.Table) -> pa.Table:
+        total = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for k in range(0, table.num_rows, SLICES):
+            some = table.slice(k, SLICES)
+            columns = (map(unpacked, some.column(c).to_pylist()) for c in ("contexts", "seen"))
+            total = added_up([total, *zip(*columns, strict=True)])
+        return pa.table(dict(zip(("context", "n"), total, strict=True)))
+
+    return slices.select("latest", "contexts", "seen").groupBy("latest").applyInArrow(add_up, "context long, n long")
+
+
+def slice_scores(slices: DataFrame, scores: DataFrame) -> DataFrame:
+    """chunk and ``slices``: latest, contexts and the ``scores`` (context, score) of these contexts."""
+
+    def look_up(own: pa.Table, values: pa.Table) -> pa.Table:
+        contexts, score = (values.column(c).to_numpy() for c in ("context", "score"))
+        order = np.argsort(contexts)
+        contexts, score = contexts[order], score[order].astype(np.float32)
+        found = [score[np.searchsorted(contexts, unpacked(x))].tobytes() for x in own.column("contexts").to_pylist()]
+        return own.append_column("scores", pa.array(found, pa.binary()))
+
+    by_bytes = scores.withColumn("latest", F.shiftright("context", 8 * (DEPTH - 1))).groupBy("latest")
+    found = slices.select("chunk", "latest", "contexts").groupBy("latest").cogroup(by_bytes).applyInArrow(
+        look_up, "chunk long, latest long, contexts binary, scores binary")
+    return found.groupBy("chunk").agg(F.collect_list(F.struct("latest", "contexts", "scores")).alias("slices"))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            keys, word = word_contexts(row["words"].as_py())
-            at = np.searchsorted(row["contexts"].values.to_numpy(), keys)
-            scores = np.bincount(word, by_place(row["found"], "score")[at])
-            yield pa.RecordBatch.from_arrays([row["words"].values, row["n"].values, pa.array(scores)], names=["item", "n", "score"])
 
-    return chunks.select("chunk", "words", "n", "contexts").join(found, "chunk").mapInArrow(add, "item binary, n long, score double")
+def summed_scores(words: list[bytes], tokens: list[np.ndarray], slices: list[dict]) -> np.ndarray:
+    """The score of every text of a chunk, from the scores of the chunk's contexts."""
+    slices = sorted(slices, key=lambda x: x["latest"])
+    contexts = np.concatenate([unpacked(x["contexts"]) for x in slices])
+    scores = np.concatenate([np.frombuffer(x["scores"], np.float32) for x in slices])
+    total = []
+    for block in blocks(np.array([len(t) for t in tokens]), 256):
+        own = tokens[block]
+        distinct, begins, text = marked_contexts(words, own, np.arange(len(own)))
+        each = np.repeat(scores[np.searchsorted(contexts, distinct)], np.diff(begins, append=len(text)))
+        total.append(np.bincount(text, each, len(own)))
+    return np.concatenate(total)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -281,7 +342,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     chunks = materialise(chunk_texts(docs), "text-chunks")
     words = materialise(counted(chunks, "words"), "word-counts")
     train_tokens, n_distinct = (x or 0 for x in words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
-    found = looked_up(chunks, "words", materialise(word_scores(words), "word-scores"))
+    slices = chunks.select("chunk", F.inline(F.arrays_zip("latest", "contexts", "seen")))
+    contexts = materialise(count_contexts(slices), "context-counts")
+    found = looked_up(chunks, "words", words).join(slice_scores(slices, context_scores(contexts)), "chunk")
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,11 +353,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
             base = np.log10((n + 0.5) / (train_tokens + 0.5 * (n_distinct + 1)))
             tokens, sizes = np.frombuffer(zlib.decompress(row["tokens"].as_py()), np.uint32), row["sizes"].values.to_numpy()
             starts = np.cumsum(sizes) - sizes
-            by_word = [(n > 0).astype(np.int64), base, by_place(row["found"], "score")]
-            known, *scores = (np.add.reduceat(x[tokens], starts) for x in by_word)
-            columns = [row["doc_ids"].values, row["held_out"].values, *map(pa.array, (sizes, known, np.full(len(sizes), train_tokens), *scores))]
+            known, base = (np.add.reduceat(x[tokens], starts) for x in ((n > 0).astype(np.int64), base))
+            scores = summed_scores(row["words"].as_py(), np.split(tokens, starts[1:]), row["slices"].as_py())
+            columns = [row["doc_ids"].values, row["held_out"].values, *map(pa.array, (sizes, known, np.full(len(sizes), train_tokens), base, scores))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return chunks.select("chunk", "doc_ids", "held_out", "sizes", "tokens").join(found, "chunk").mapInArrow(
+    return chunks.select("chunk", "doc_ids", "held_out", "sizes", "tokens", "words").join(found, "chunk").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

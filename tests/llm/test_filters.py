@@ -164,6 +164,23 @@ def test_scores_of_odd_texts(spark):
     assert score_texts(documents(spark, [])).count() == 0
 
 
+def test_the_order_of_words_counts_in_scores(spark):
+    """Made-up texts that always say "red fox" and "old owl"; the last two say both, and swap the words."""
+    texts = ["red fox old owl " * (k % 7 + 1) for k in range(60)] + ["red fox old owl", "fox red owl old"]
+    rows = {r.doc_id: r for r in score_texts(documents(spark, list(enumerate(texts)))).collect()}
+    assert rows[60].base_score == pytest.approx(rows[61].base_score)
+    assert rows[60].score > rows[61].score + 3
+
+
+def test_contexts_run_on_to_the_next_word_but_not_to_the_next_text():
+    keys, word = word_contexts([b"ab", b"c", b"defghi", b"j"], [0, 3])
+    text = b"ab c defghi "
+    expected = [bytes(DEPTH - min(k, DEPTH)) + text[max(k - DEPTH, 0):k] for k in range(len(text))] + [bytes(DEPTH), bytes(DEPTH - 1) + b"j"]
+    assert [(k >> 8).to_bytes(DEPTH, "little") for k in keys.tolist()] == expected
+    assert bytes(k & 255 for k in keys.tolist()) == text + b"j "
+    assert word.tolist() == [0] * 3 + [1] * 2 + [2] * 7 + [3] * 2
+
+
 def test_url_trees_do_not_go_by_hyphens(spark):
     hosts = {"my-garden.example.net": "allow", "old-town-library.org": "allow", "www.riverschool.com": "allow", "m.qwerty.example.org": "allow",
              "freecasinobonus77777.example.net": "block", "casinowin.example.com": "block", "cheap-pills.example.com": "block"}
