@@ -29,3 +29,10 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, name, query, key):
     df = getattr(jobs, name)(spark, sf001)
     assert assert_same_rows(df, sf001, query, key) > 0
+
+
+def test_ranks_of_monthly_values_are_not_broadcast(spark, sf001):
+    """The matrix of rank correlations must not send the ranks of all values through the driver."""
+    ranked = jobs.ranked_monthly_vectors(spark, sf001)
+    assert len(ranked.collect()) == jobs.monthly_labeled_vectors(spark, sf001).count()
+    assert "SortMergeJoin" in ranked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
