@@ -181,8 +181,11 @@ def ranked_monthly_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of mean ranks for every pair of monthly features."""
-    ranked = ranked_monthly_vectors(spark, data_dir)
-    return stats.correlation_matrix(ranked, "features", MONTHLY_FEATURES, "spearman")
+    # the matrix takes two passes; ranking takes far longer than reading ranks from disk
+    ranked = ranked_monthly_vectors(spark, data_dir).persist(StorageLevel.DISK_ONLY)
+    matrix = stats.correlation_matrix(ranked, "features", MONTHLY_FEATURES, "spearman")
+    ranked.unpersist()
+    return matrix
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:

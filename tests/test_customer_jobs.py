@@ -36,3 +36,16 @@ def test_ranks_of_monthly_values_are_not_broadcast(spark, sf001):
     ranked = jobs.ranked_monthly_vectors(spark, sf001)
     assert len(ranked.collect()) == jobs.monthly_labeled_vectors(spark, sf001).count()
     assert "SortMergeJoin" in ranked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_monthly_values_are_ranked_once(spark, sf001, monkeypatch):
+    """The matrix reads its rows twice, and must find them ranked both times."""
+    matrix, kept = jobs.stats.correlation_matrix, []
+
+    def reading(ranked, *args):
+        kept.append(ranked.storageLevel.useDisk)
+        return matrix(ranked, *args)
+
+    monkeypatch.setattr(jobs.stats, "correlation_matrix", reading)
+    assert jobs.spearman_correlation_matrix(spark, sf001).count() == 22 * 22
+    assert kept == [True]
