@@ -8,7 +8,8 @@ its end.
 
 Texts are read once, in chunks that keep each distinct word and context once. Corpus-wide counts
 and scores are looked up for those and not for every occurrence. A chunk's contexts travel in
-packed slices, one for each two latest bytes.
+packed slices, one for each two latest bytes, and its words in one for each part of their hashes. Its texts
+stay in a file of their own, which the task that scores them reads.
 """
 
 from __future__ import annotations
@@ -16,16 +17,18 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.shared import materialise
+from churnkit.llm.shared import materialise, shared_files
 from churnkit.llm.words import blank_words
+from churnkit.session import work_dir
 
 DEPTH = 6
 CHUNK_TOKENS = 5_000_000
@@ -36,6 +39,8 @@ END = b"\n"
 HALF = np.log(0.5)
 #: Slices of different chunks that are unpacked at a time.
 SLICES = 50
+#: Parts that all words are dealt into by hash; the words of one part are counted together.
+WORD_PARTS = 1024
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -103,24 +108,52 @@ def added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers as compressed differences, which are small where the numbers ascend."""
-    return zlib.compress(np.diff(numbers, prepend=0).tobytes(), 1)
+    """Compressed numbers, all their first bytes before all second ones: the high bytes are much alike."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zlib.decompress(data), np.int64))
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    places = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.frombuffer(places.T.tobytes(), kind)
+
+
+def packed_ascending(numbers: np.ndarray) -> bytes:
+    """Ascending numbers as their packed differences, which are small."""
+    return packed(np.diff(numbers, prepend=0))
+
+
+def unpacked_ascending(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data))
+
+
+def packed_words(words: list[bytes]) -> bytes:
+    """Words without blanks, compressed."""
+    return zlib.compress(b" ".join(words), 1)
+
+
+def unpacked_words(data: bytes) -> list[bytes]:
+    return zlib.decompress(data).split(b" ")
+
+
+def by_part(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of words ordered by their part, the parts that occur, and where each begins."""
+    part = np.fromiter((zlib.crc32(w) % WORD_PARTS for w in words), np.int64, len(words))
+    order = np.argsort(part, kind="stable")
+    return order, *np.unique(part[order], return_index=True)
 
 
 def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """Documents in chunks: their tokens as numbers of the chunk's distinct words.
 
     Also counts how often each distinct word and context occurs in the chunk's training texts: all
-    but those whose ``crc32(doc_id)`` leaves 1 when divided by 5. Contexts and their counts ``seen``
-    are packed in slices with the same ``latest`` two bytes.
+    but those whose ``crc32(doc_id)`` leaves 1 when divided by 5. Words and their counts are packed in
+    slices of the same ``part``, contexts and their counts ``seen`` in slices with the same ``latest``
+    two bytes.
     """
     types = {
         "chunk": pa.int64(), "doc_ids": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()),
-        "tokens": pa.binary(), "words": pa.list_(pa.binary()), "counts": pa.list_(pa.int64()),
+        "tokens": pa.binary(), "words": pa.binary(),
+        "part": pa.list_(pa.int64()), "part_words": pa.list_(pa.binary()), "counts": pa.list_(pa.binary()),
         "latest": pa.list_(pa.int64()), "contexts": pa.list_(pa.binary()), "seen": pa.list_(pa.binary()),
     }
 
@@ -137,6 +170,9 @@ def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
             for own, is_held in zip(tokens, held, strict=True):
                 if not is_held:
                     np.add.at(counts, own, 1)
+            order, part_of, at = by_part(words)
+            own_parts = np.split(order, at[1:])
+            part_words = [packed_words([words[k] for k in own.tolist()]) for own in own_parts]
             found, waiting = [], 0
             for block in blocks(np.array(sizes), len(sizes)):
                 contexts, begins, learned = marked_contexts(words, tokens[block], ~np.array(held[block]))
@@ -146,8 +182,11 @@ def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
                     found, waiting = [added_up(found)], 0
             contexts, seen = added_up(found)
             latest, at = np.unique(contexts >> 8 * (DEPTH - 1), return_index=True)
-            slices = ([packed(x) for x in np.split(column, at[1:])] for column in (contexts, seen))
-            row = [part << 32 | next(number), doc_ids, held, sizes, zlib.compress(np.concatenate(tokens), 1), words, counts, latest, *slices]
+            row = [
+                part << 32 | next(number), doc_ids, held, sizes, packed(np.concatenate(tokens)), packed_words(words),
+                part_of, part_words, [packed(counts[own]) for own in own_parts],
+                latest, [packed_ascending(x) for x in np.split(contexts, at[1:])], [packed(x) for x in np.split(seen, at[1:])],
+            ]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types.values(), strict=True)], names=list(types))
 
         for batch in batches:
@@ -164,8 +203,8 @@ def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         read,
-        "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, "
-        "counts array<long>, latest array<long>, contexts array<binary>, seen array<binary>",
+        "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words binary, "
+        "part array<long>, part_words array<binary>, counts array<binary>, latest array<long>, contexts array<binary>, seen array<binary>",
     )
 
 
@@ -263,25 +302,24 @@ def context_scores(contexts: DataFrame) -> DataFrame:
     return contexts.groupBy("group").applyInArrow(scores, "context long, score double")
 
 
-def counted(chunks: DataFrame, items: str) -> DataFrame:
-    """item and n, its count over all ``chunks``."""
-    pairs = F.explode(F.arrays_zip(F.col(items).alias("item"), F.col("counts").alias("n")))
-    return chunks.select(pairs.alias("x")).groupBy("x.item").agg(F.sum("x.n").alias("n"))
+def count_words(slices: DataFrame) -> DataFrame:
+    """chunk, part and the packed ``totals`` of a slice's words over all ``slices`` (chunk, part, part_words, counts).
 
+    ``n_distinct`` adds up to the number of distinct words that training texts have.
+    """
 
-def looked_up(chunks: DataFrame, items: str, values: DataFrame) -> DataFrame:
-    """chunk and ``found``: the columns of ``values`` (item, ...) at each of the chunk's items."""
-    rows = chunks.select("chunk", F.posexplode(items).alias("at", "item"))
-    columns = [c for c in values.columns if c != "item"]
-    return rows.join(values, "item").groupBy("chunk").agg(F.collect_list(F.struct("at", *columns)).alias("found"))
-
+    def add_up(table: pa.Table) -> pa.Table:
+        words = [unpacked_words(x) for x in table.column("part_words").to_pylist()]
+        coded = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
+        word, counts = coded.indices.to_numpy(), np.concatenate([unpacked(x) for x in table.column("counts").to_pylist()])
+        total = np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(total, word, counts)
+        own = np.split(total[word], np.cumsum([len(w) for w in words])[:-1])
+        n_distinct = [np.count_nonzero(total), *[0] * (len(words) - 1)]
+        return table.select(["chunk", "part"]).append_column("totals", pa.array(map(packed, own), pa.binary())).append_column(
+            "n_distinct", pa.array(n_distinct, pa.int64()))
 
-def by_place(found: pa.ListScalar, column: str) -> np.ndarray:
-    """One looked-up column in the order of the chunk's items."""
-    at, values = (found.values.field(k).to_numpy() for k in ("at", column))
-    placed = np.empty(len(at), values.dtype)
-    placed[at] = values
-    return placed
+    return slices.groupBy("part").applyInArrow(add_up, "chunk long, part long, totals binary, n_distinct long")
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
@@ -295,8 +333,8 @@ def count_contexts(slices: DataFrame) -> DataFrame:
         total = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for k in range(0, table.num_rows, SLICES):
             some = table.slice(k, SLICES)
-            columns = (map(unpacked, some.column(c).to_pylist()) for c in ("contexts", "seen"))
-            total = added_up([total, *zip(*columns, strict=True)])
+            contexts, seen = (some.column(c).to_pylist() for c in ("contexts", "seen"))
+            total = added_up([total, *zip(map(unpacked_ascending, contexts), map(unpacked, seen), strict=True)])
         return pa.table(dict(zip(("context", "n"), total, strict=True)))
 
     return slices.select("latest", "contexts", "seen").groupBy("latest").applyInArrow(add_up, "context long, n long")
@@ -309,7 +347,7 @@ def slice_scores(slices: DataFrame, scores: DataFrame) -> DataFrame:
         contexts, score = (values.column(c).to_numpy() for c in ("context", "score"))
         order = np.argsort(contexts)
         contexts, score = contexts[order], score[order].astype(np.float32)
-        found = [score[np.searchsorted(contexts, unpacked(x))].tobytes() for x in own.column("contexts").to_pylist()]
+        found = [packed(score[np.searchsorted(contexts, unpacked_ascending(x))]) for x in own.column("contexts").to_pylist()]
         return own.append_column("scores", pa.array(found, pa.binary()))
 
     by_bytes = scores.withColumn("latest", F.shiftright("context", 8 * (DEPTH - 1))).groupBy("latest")
@@ -318,11 +356,18 @@ def slice_scores(slices: DataFrame, scores: DataFrame) -> DataFrame:
     return found.groupBy("chunk").agg(F.collect_list(F.struct("latest", "contexts", "scores")).alias("slices"))
 
 
+def word_totals(words: list[bytes], slices: list[dict]) -> np.ndarray:
+    """The corpus-wide count of each of a chunk's words, from the ``slices`` (part, totals) of the chunk."""
+    totals = np.empty(len(words), np.int64)
+    totals[by_part(words)[0]] = np.concatenate([unpacked(x["totals"]) for x in sorted(slices, key=lambda x: x["part"])])
+    return totals
+
+
 def summed_scores(words: list[bytes], tokens: list[np.ndarray], slices: list[dict]) -> np.ndarray:
     """The score of every text of a chunk, from the scores of the chunk's contexts."""
     slices = sorted(slices, key=lambda x: x["latest"])
-    contexts = np.concatenate([unpacked(x["contexts"]) for x in slices])
-    scores = np.concatenate([np.frombuffer(x["scores"], np.float32) for x in slices])
+    contexts = np.concatenate([unpacked_ascending(x["contexts"]) for x in slices])
+    scores = np.concatenate([unpacked(x["scores"], np.float32) for x in slices])
     total = []
     for block in blocks(np.array([len(t) for t in tokens]), 256):
         own = tokens[block]
@@ -339,25 +384,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
     have), train_tokens, base_score (smoothed word frequencies) and score, both as log10
     probability. A null text is empty. A row without doc_id is a training text.
     """
-    chunks = materialise(chunk_texts(docs), "text-chunks")
-    words = materialise(counted(chunks, "words"), "word-counts")
-    train_tokens, n_distinct = (x or 0 for x in words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
+    folder, made = work_dir(docs.sparkSession, "text-chunks"), chunk_texts(docs)
+    made.write.option("maxRecordsPerFile", 1).parquet(folder)
+    chunks = docs.sparkSession.read.schema(made.schema).parquet(folder)
+    word_slices = chunks.select("chunk", F.inline(F.arrays_zip("part", "part_words", "counts")))
+    words = materialise(count_words(word_slices), "word-counts")
+    n_distinct = words.agg(F.sum("n_distinct")).first()[0] or 0
+    texts = chunks.select(F.inline(F.arrays_zip("held_out", "sizes")))
+    train_tokens = texts.where(~F.col("held_out")).agg(F.sum("sizes")).first()[0] or 0
     slices = chunks.select("chunk", F.inline(F.arrays_zip("latest", "contexts", "seen")))
     contexts = materialise(count_contexts(slices), "context-counts")
-    found = looked_up(chunks, "words", words).join(slice_scores(slices, context_scores(contexts)), "chunk")
+    totals = words.groupBy("chunk").agg(F.collect_list(F.struct("part", "totals")).alias("totals"))
+    found = totals.join(slice_scores(slices, context_scores(contexts)), "chunk")
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            n = by_place(row["found"], "n")
+        files, path = shared_files(folder)
+        for found in rows_of(batches):
+            texts = pq.read_table(f"{path}/{found['file']}", filesystem=files, columns=["doc_ids", "held_out", "sizes", "tokens", "words"])
+            row = {c: texts.column(c)[0] for c in texts.column_names}
+            words = unpacked_words(row["words"].as_py())
+            n = word_totals(words, found["totals"].as_py())
             base = np.log10((n + 0.5) / (train_tokens + 0.5 * (n_distinct + 1)))
-            tokens, sizes = np.frombuffer(zlib.decompress(row["tokens"].as_py()), np.uint32), row["sizes"].values.to_numpy()
+            tokens, sizes = unpacked(row["tokens"].as_py(), np.uint32), row["sizes"].values.to_numpy()
             starts = np.cumsum(sizes) - sizes
             known, base = (np.add.reduceat(x[tokens], starts) for x in ((n > 0).astype(np.int64), base))
-            scores = summed_scores(row["words"].as_py(), np.split(tokens, starts[1:]), row["slices"].as_py())
+            scores = summed_scores(words, np.split(tokens, starts[1:]), found["slices"].as_py())
             columns = [row["doc_ids"].values, row["held_out"].values, *map(pa.array, (sizes, known, np.full(len(sizes), train_tokens), base, scores))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return chunks.select("chunk", "doc_ids", "held_out", "sizes", "tokens", "words").join(found, "chunk").mapInArrow(
+    file = F.substring_index(F.input_file_name(), "/", -1).alias("file")
+    return chunks.select("chunk", file).join(found, "chunk").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -2,6 +2,7 @@
 
 import os
 import re
+import zlib
 from collections import Counter
 from functools import lru_cache
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit.llm import jobs
-from churnkit.llm.context_tree import DEPTH, context_scores, score_texts, word_contexts
+from churnkit.llm.context_tree import DEPTH, chunk_texts, context_scores, count_words, score_texts, unpacked_words, word_contexts, word_totals
 from churnkit.llm.quality_rules import FEATURES, drop_low_quality, keeps, learn_rules, text_statistics
 from churnkit.llm.toxicity import drop_toxic
 from churnkit.llm.url_filter import RULES, host_and_path, judge_urls, labelled_urls, train_url_model
@@ -181,6 +182,25 @@ def test_contexts_run_on_to_the_next_word_but_not_to_the_next_text():
     assert word.tolist() == [0] * 3 + [1] * 2 + [2] * 7 + [3] * 2
 
 
+def test_words_are_counted_over_all_chunks_in_packed_slices(spark):
+    """Made-up texts in many small chunks, of which each moves a word once and gets back its count."""
+    texts = [(k, " ".join(f"w{n}" for n in range(k % 50, 300 + k))) for k in range(60)]
+    chunks = chunk_texts(documents(spark, texts), chunk_tokens=2000).cache()
+    found = count_words(chunks.select("chunk", F.inline(F.arrays_zip("part", "part_words", "counts")))).toPandas()
+    expected = Counter(w for k, text in texts if zlib.crc32(str(k).encode()) % 5 != 1 for w in [*text.split(), "\n"])
+    assert found.n_distinct.sum() == len(expected) and chunks.count() > 5
+    for row in chunks.collect():
+        words = unpacked_words(row.words)
+        totals = word_totals(words, found[found.chunk == row.chunk].to_dict("records"))
+        assert totals.tolist() == [expected[w.decode()] for w in words]
+
+
+def test_texts_stay_in_place_while_they_are_scored(spark):
+    """Tokens are most of the data, so no step may send them to other tasks."""
+    plan = score_texts(documents(spark, made_up_texts()))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and not re.search(r"\btokens#", plan)
+
+
 def test_url_trees_do_not_go_by_hyphens(spark):
     hosts = {"my-garden.example.net": "allow", "old-town-library.org": "allow", "www.riverschool.com": "allow", "m.qwerty.example.org": "allow",
              "freecasinobonus77777.example.net": "block", "casinowin.example.com": "block", "cheap-pills.example.com": "block"}
