@@ -263,8 +263,8 @@ def _uid_split(vecs: DataFrame) -> DataFrame:
 
 def monthly_logistic_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression with intercept on the monthly vectors, split by customer."""
-    vecs = _uid_split(monthly_labeled_vectors(spark, data_dir)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    # the fit keeps its own copy of the training rows in memory, so the parsed rows wait on disk
+    vecs = _uid_split(monthly_labeled_vectors(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     train = vecs.filter(F.col("split") == "train")
     test = vecs.filter(F.col("split") == "test")
     width = len(MONTHLY_FEATURES)

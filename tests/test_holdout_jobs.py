@@ -36,16 +36,41 @@ def test_monthly_logistic_model_with_intercept_is_optimal(spark, sf001):
     assert found.roc_score == pytest.approx(area_under_roc(margin, y_test))
 
 
-def test_monthly_logistic_model_of_many_customers(spark, scratch):
-    """The test rows' positives times their negatives pass the range of an int; the rows are made up."""
+def write_customers(spark, folder, count):
+    """A monthly export of made-up customers, half of whom churned."""
     features = ["cast(id * 7919 % 1000 + 300 * (id % 2) AS string) AS aum1806",
                 *(f"'{k}' AS {c}" for k, c in enumerate(customer_jobs.MONTHLY_COLUMNS[2:]) if c != "target2")]
-    rows = spark.range(330_000).selectExpr("cast(id AS string) AS uid", *features, "cast(id % 2 AS string) AS target2")
-    rows.select(*customer_jobs.MONTHLY_COLUMNS).write.parquet(f"{scratch}/cust_monthly.parquet")
+    rows = spark.range(count).selectExpr("cast(id AS string) AS uid", *features, "cast(id % 2 AS string) AS target2")
+    rows.select(*customer_jobs.MONTHLY_COLUMNS).write.parquet(f"{folder}/cust_monthly.parquet")
+
+
+def test_monthly_logistic_model_of_many_customers(spark, scratch):
+    """The test rows' positives times their negatives pass the range of an int; the rows are made up."""
+    write_customers(spark, scratch, 330_000)
     row = customer_jobs.monthly_logistic_intercept(spark, scratch).first()
     assert row.n_train + row.n_test == 330_000 and 0.6 < row.roc_score < 0.9
 
 
+def test_monthly_logistic_model_leaves_memory_to_the_fit(spark, scratch, monkeypatch):
+    """The parsed rows are kept on disk only, as those of millions of customers would fill the memory."""
+    write_customers(spark, scratch, 1_000)
+    split, fit, rows, levels = customer_jobs._uid_split, customer_jobs.classifiers.fit_logistic_lbfgs, [], []
+
+    def splitting(vectors):
+        rows.append(split(vectors))
+        return rows[-1]
+
+    def fitting(*args, **options):
+        levels.append(rows[-1].storageLevel)
+        return fit(*args, **options)
+
+    monkeypatch.setattr(customer_jobs, "_uid_split", splitting)
+    monkeypatch.setattr(customer_jobs.classifiers, "fit_logistic_lbfgs", fitting)
+    row = customer_jobs.monthly_logistic_intercept(spark, scratch).first()
+    assert row.n_train + row.n_test == 1_000
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+
+
 def test_monthly_comparison_scores_held_out_customers(spark, sf001):
     train, y, test, y_test = split_rows(customer_jobs.monthly_labeled_vectors(spark, sf001), "uid")
     found = {r.model: r for r in customer_jobs.monthly_model_comparison(spark, sf001).collect()}
