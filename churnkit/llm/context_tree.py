@@ -15,7 +15,6 @@ stay in a file of their own, which the task that scores them reads.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain, count
 
@@ -33,7 +32,6 @@ from churnkit.session import work_dir
 DEPTH = 6
 CHUNK_TOKENS = 5_000_000
 BLOCK_TOKENS = 250_000
-WAITING_CONTEXTS = 3_000_000
 GROUP_CONTEXTS = 100_000
 END = b"\n"
 HALF = np.log(0.5)
@@ -55,22 +53,39 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
 
 
-def word_contexts(words: list[bytes], starts: Sequence[int] = (0,)) -> tuple[np.ndarray, np.ndarray]:
+def closed_words(words: list[bytes]) -> pa.LargeBinaryArray:
+    """Words that stand alone or joined by blanks, each closed by a blank."""
+    letters = b" ".join(words) + b" "
+    ends = np.append(0, np.flatnonzero(np.frombuffer(letters, np.uint8) == 32) + 1)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+
+
+def ends_and_letters(closed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of the ``closed`` words begins and the last ends, and the letters of all."""
+    _, ends, letters = closed.buffers()
+    ends = np.frombuffer(ends, np.int64)[:len(closed) + 1]
+    return ends, np.frombuffer(letters, np.uint8)[:ends[-1]]
+
+
+def word_contexts(words: list[bytes] | pa.LargeBinaryArray, starts: Sequence[int] = (0,)) -> tuple[np.ndarray, np.ndarray]:
     """A key per byte of all words, each closed by a blank, and the byte's word.
 
     ``starts`` has the number of each text's first word. A key has the preceding bytes of the text,
-    be they of the same word or not, the latest in the highest place, then the byte.
+    be they of the same word or not, the latest in the highest place, then the byte. An array of
+    words has their closing blanks already.
     """
-    letters = np.frombuffer(bytes(8) + b" ".join(words) + b" ", np.uint8)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    ends, letters = ends_and_letters(closed_words(words) if isinstance(words, list) else words)
+    letters = np.append(np.zeros(8, np.uint8), letters)
     # the eight bytes before, read as a little-endian number, have the latest in the highest place
-    before = np.ndarray(len(letters) - 8, "<u8", letters, strides=(1,))
-    keys = (before >> 8 * (8 - DEPTH) << 8 | letters[8:]).astype(np.int64)
-    first = (np.cumsum(sizes) - sizes)[np.asarray(starts)]
+    keys = np.ndarray(len(letters) - 8, "<u8", letters, strides=(1,)) >> 8 * (8 - DEPTH)
+    keys <<= 8
+    keys |= letters[8:]
+    keys = keys.view(np.int64)
+    first = ends[np.asarray(starts)]
     for k in range(DEPTH):  # a text's first bytes have only k bytes before them
         at = first + k
         keys[at[at < len(keys)]] &= -1 << 8 * (DEPTH + 1 - k) | 255
-    return keys, np.repeat(np.arange(len(words)), sizes)
+    return keys, np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends))
 
 
 def blocks(sizes: np.ndarray, most: int) -> Iterator[slice]:
@@ -83,37 +98,47 @@ def blocks(sizes: np.ndarray, most: int) -> Iterator[slice]:
         first = last
 
 
-def marked_contexts(words: list[bytes], tokens: list[np.ndarray], marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct contexts of texts, ascending, where each begins among all, and the marks of all.
+def marked_contexts(keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct contexts of ``keys``, ascending, where each begins among all, and the marks of all.
 
-    ``tokens`` are the texts as numbers of ``words``; each has a mark from 0 to 255.
+    Every key has a mark from 0 to 255.
     """
-    sizes = np.array([len(t) for t in tokens])
-    keys, word = word_contexts([words[t] for t in np.concatenate(tokens).tolist()], np.cumsum(sizes) - sizes)
-    marked = keys.astype(np.uint64) << 8 | np.repeat(marks.astype(np.uint8), sizes)[word]
+    marked = keys.view(np.uint64) << 8
+    marked |= marks
     marked.sort()
-    keys = (marked >> 8).astype(np.int64)
-    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[begins], begins, (marked & 255).astype(np.uint8)
+    marks = marked.astype(np.uint8)
+    marked >>= 8
+    begins = np.flatnonzero(np.append(True, marked[1:] != marked[:-1]))
+    return marked[begins].view(np.int64), begins, marks
 
 
 def added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Several lists of distinct contexts and their counts as one, ascending."""
-    contexts = np.sort(np.concatenate([c for c, _ in counts]))
-    contexts = contexts[np.append(True, contexts[1:] != contexts[:-1])] if len(contexts) else contexts
-    total = np.zeros(len(contexts), np.int64)
-    for own, n in counts:
-        total[np.searchsorted(contexts, own)] += n
-    return contexts, total
+    contexts = np.concatenate([c for c, _ in counts])
+    order = np.argsort(contexts, kind="stable")  # merges lists that are ascending
+    contexts = contexts[order]
+    begins = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[:len(contexts)])
+    contexts = contexts[begins]
+    n = np.concatenate([n for _, n in counts])[order]
+    return contexts, np.add.reduceat(n, begins) if len(begins) else n
+
+
+def compressed(data: bytes) -> bytes:
+    """The length of ``data`` in eight bytes, then ``data`` in Zstandard's format."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def decompressed(data: bytes) -> bytes:
+    return pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
 def packed(numbers: np.ndarray) -> bytes:
     """Compressed numbers, all their first bytes before all second ones: the high bytes are much alike."""
-    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return compressed(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
 def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
-    places = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    places = np.frombuffer(decompressed(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.frombuffer(places.T.tobytes(), kind)
 
 
@@ -128,20 +153,46 @@ def unpacked_ascending(data: bytes) -> np.ndarray:
 
 def packed_words(words: list[bytes]) -> bytes:
     """Words without blanks, compressed."""
-    return zlib.compress(b" ".join(words), 1)
+    return compressed(b" ".join(words))
 
 
 def unpacked_words(data: bytes) -> list[bytes]:
-    return zlib.decompress(data).split(b" ")
+    return decompressed(data).split(b" ")
+
+
+def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """The words of ``texts``, which blanks join, as numbers of the distinct words, and these."""
+    coded = closed_words(texts).dictionary_encode()
+    return coded.indices.to_numpy().view(np.uint32), ends_and_letters(coded.dictionary)[1].tobytes()[:-1].split(b" ")
 
 
 def by_part(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of words ordered by their part, the parts that occur, and where each begins."""
-    part = np.fromiter((zlib.crc32(w) % WORD_PARTS for w in words), np.int64, len(words))
+    part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORD_PARTS
     order = np.argsort(part, kind="stable")
     return order, *np.unique(part[order], return_index=True)
 
 
+def context_slices(texts: list[bytes], sizes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, list[bytes], list[bytes]]:
+    """The latest two bytes of the contexts of ``texts``, and for each the packed contexts and their counts.
+
+    Texts have ``sizes`` words each, joined by blanks. Only ``learned`` texts are counted.
+    """
+    found = []
+    for block in blocks(sizes, len(sizes)):
+        own = sizes[block]
+        keys, word = word_contexts(texts[block], np.cumsum(own) - own)
+        contexts, begins, marks = marked_contexts(keys, np.repeat(learned[block], own)[word])
+        del keys, word  # not needed while lists are added up
+        found.append((contexts, np.add.reduceat(marks, begins, dtype=np.int64)))
+        while len(found) > 1 and len(found[-2][0]) < 2 * len(found[-1][0]):  # of like size, so that each is merged few times
+            found.append(added_up([found.pop(), found.pop()]))
+    contexts, seen = added_up(found)
+    del found
+    latest, at = np.unique(contexts >> 8 * (DEPTH - 1), return_index=True)
+    return latest, [packed_ascending(x) for x in np.split(contexts, at[1:])], [packed(x) for x in np.split(seen, at[1:])]
+
+
 def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """Documents in chunks: their tokens as numbers of the chunk's distinct words.
 
@@ -159,45 +210,33 @@ def chunk_texts(docs: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), count()
-        doc_ids, tokens, numbers = [], [], defaultdict(count().__next__)
-        size = 0
+        doc_ids, texts, sizes, n_tokens = [], [], [], 0
 
         def chunk() -> pa.RecordBatch:
             held = [d is not None and zlib.crc32(str(d).encode()) % 5 == 1 for d in doc_ids]
-            sizes = [len(t) for t in tokens]
-            words = list(numbers)
-            counts = np.zeros(len(words), np.int64)
-            for own, is_held in zip(tokens, held, strict=True):
-                if not is_held:
-                    np.add.at(counts, own, 1)
+            learned = ~np.array(held)
+            contexts = context_slices(texts, np.array(sizes), learned)  # first, as they need most memory
+            tokens, words = numbered_words(texts)
+            counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(words))
             order, part_of, at = by_part(words)
             own_parts = np.split(order, at[1:])
             part_words = [packed_words([words[k] for k in own.tolist()]) for own in own_parts]
-            found, waiting = [], 0
-            for block in blocks(np.array(sizes), len(sizes)):
-                contexts, begins, learned = marked_contexts(words, tokens[block], ~np.array(held[block]))
-                found.append((contexts, np.add.reduceat(learned, begins, dtype=np.int64)))
-                waiting += len(contexts)
-                if waiting > WAITING_CONTEXTS:
-                    found, waiting = [added_up(found)], 0
-            contexts, seen = added_up(found)
-            latest, at = np.unique(contexts >> 8 * (DEPTH - 1), return_index=True)
             row = [
-                part << 32 | next(number), doc_ids, held, sizes, packed(np.concatenate(tokens)), packed_words(words),
-                part_of, part_words, [packed(counts[own]) for own in own_parts],
-                latest, [packed_ascending(x) for x in np.split(contexts, at[1:])], [packed(x) for x in np.split(seen, at[1:])],
+                part << 32 | next(number), doc_ids, held, sizes, packed(tokens), packed_words(words),
+                part_of, part_words, [packed(counts[own]) for own in own_parts], *contexts,
             ]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types.values(), strict=True)], names=list(types))
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 words = [*blank_words(text.as_py()), END]
-                tokens.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+                texts.append(b" ".join(words))
                 doc_ids.append(doc_id)
-                size += len(words)
-                if size >= chunk_tokens:
+                sizes.append(len(words))
+                n_tokens += len(words)
+                if n_tokens >= chunk_tokens:
                     yield chunk()
-                    doc_ids, tokens, numbers, size = [], [], defaultdict(count().__next__), 0
+                    doc_ids, texts, sizes, n_tokens = [], [], [], 0
         if doc_ids:
             yield chunk()
 
@@ -368,10 +407,12 @@ def summed_scores(words: list[bytes], tokens: list[np.ndarray], slices: list[dic
     slices = sorted(slices, key=lambda x: x["latest"])
     contexts = np.concatenate([unpacked_ascending(x["contexts"]) for x in slices])
     scores = np.concatenate([unpacked(x["scores"], np.float32) for x in slices])
-    total = []
+    total, words = [], closed_words(words)
     for block in blocks(np.array([len(t) for t in tokens]), 256):
         own = tokens[block]
-        distinct, begins, text = marked_contexts(words, own, np.arange(len(own)))
+        sizes = np.array([len(t) for t in own])
+        keys, word = word_contexts(words.take(pa.array(np.concatenate(own))), np.cumsum(sizes) - sizes)
+        distinct, begins, text = marked_contexts(keys, np.repeat(np.arange(len(own), dtype=np.uint8), sizes)[word])
         each = np.repeat(scores[np.searchsorted(contexts, distinct)], np.diff(begins, append=len(text)))
         total.append(np.bincount(text, each, len(own)))
     return np.concatenate(total)

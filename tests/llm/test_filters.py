@@ -2,16 +2,32 @@
 
 import os
 import re
+import sys
 import zlib
 from collections import Counter
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from churnkit.llm import jobs
-from churnkit.llm.context_tree import DEPTH, chunk_texts, context_scores, count_words, score_texts, unpacked_words, word_contexts, word_totals
+from churnkit.llm.context_tree import (
+    DEPTH,
+    WORD_PARTS,
+    added_up,
+    by_part,
+    chunk_texts,
+    closed_words,
+    context_scores,
+    count_words,
+    numbered_words,
+    score_texts,
+    unpacked_words,
+    word_contexts,
+    word_totals,
+)
 from churnkit.llm.quality_rules import FEATURES, drop_low_quality, keeps, learn_rules, text_statistics
 from churnkit.llm.toxicity import drop_toxic
 from churnkit.llm.url_filter import RULES, host_and_path, judge_urls, labelled_urls, train_url_model
@@ -195,6 +211,32 @@ def test_words_are_counted_over_all_chunks_in_packed_slices(spark):
         assert totals.tolist() == [expected[w.decode()] for w in words]
 
 
+def test_words_of_texts_are_handled_together():
+    """Chunks have millions of words, so none may take a Python call of its own."""
+    words = [b"w%d" % (k % 700) for k in range(5000)]
+    texts, calls = [b" ".join(words[k:k + 50]) for k in range(0, 5000, 50)], []
+    sys.setprofile(lambda *event: calls.append(event[1]))
+    try:
+        numbers, distinct = numbered_words(texts)
+        order, parts, begins = by_part(distinct)
+        keys, word = word_contexts(texts, range(0, 5000, 50))
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < len(distinct)
+    assert [distinct[n] for n in numbers] == words and len(distinct) == 700
+    part_of_each = np.repeat(parts, np.diff(begins, append=len(order))).tolist()
+    assert part_of_each == sorted(zlib.crc32(w) % WORD_PARTS for w in distinct) == [zlib.crc32(distinct[k]) % WORD_PARTS for k in order]
+    for same in (words, closed_words(distinct).take(pa.array(numbers))):
+        assert all(np.array_equal(a, b) for a, b in zip(word_contexts(same, range(0, 5000, 50)), (keys, word), strict=True))
+
+
+def test_counts_of_several_lists_add_up():
+    none = np.zeros(0, np.int64)
+    assert [x.tolist() for x in added_up([(none, none)])] == [[], []]
+    counts = [(np.array([2, 5, 9]), np.array([1, 0, 4])), (none, none), (np.array([1, 5]), np.array([3, 7]))]
+    assert [x.tolist() for x in added_up(counts)] == [[1, 2, 5, 9], [3, 1, 7, 4]]
+
+
 def test_texts_stay_in_place_while_they_are_scored(spark):
     """Tokens are most of the data, so no step may send them to other tasks."""
     plan = score_texts(documents(spark, made_up_texts()))._jdf.queryExecution().executedPlan().toString()
