Align series with half the shuffle

Symptom: align_series shuffled 107 MB for the 6 MB of series lines it reads.
Evidence: Lines were moved as arrays of tokens, about twice the size of their text, and once more only to count bad tokens. Matched values were then moved again by pair to drop pairs that can't be used.
Fix: Lines travel as text and are split once in place. Tokens are checked in a pass of their own that moves only counts, and unusable pairs are dropped from the small table of offsets, before lines are split. The table of lines is read twice for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 380 -> 287 s, shuffle 1.08 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.11 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1032 -> 906 s, shuffle 6.53 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.66 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 471 -> 403 MB; with hot keys, at 1 GB of input CPU 363 -> 263 s, shuffle 0.93 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 72 -> 67 MB.

@@ -29,10 +29,12 @@ def running_totals(
     sums: Sequence[str],
     descending: bool = False,
     buckets: int | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<s>_before`` for each column in ``sums``: its total over earlier rows of the group.
 
     ``(keys, order)`` must be unique in ``df``; reduce ties to one row per order value first.
+    ``groups`` holds some of the keys' columns; if given, only rows of its values are returned.
     """
     keys = list(keys)
     order_col = F.col(order).desc() if descending else F.col(order).asc()
@@ -62,6 +64,9 @@ def running_totals(
         *[F.coalesce(F.sum(f"_total_{s}").over(w_offsets), F.lit(0)).alias(f"_offset_{s}")
           for s in sums],
     )
+    if groups is not None:
+        # left out here, a group costs a row per bucket instead of all of its rows
+        offsets = offsets.join(groups, groups.columns, "left_semi")
     w_local = Window.partitionBy("_bucket", *keys).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
     )

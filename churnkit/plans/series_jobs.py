@@ -12,8 +12,8 @@ from churnkit.sources import series
 from churnkit.sources.text import read_series_files, write_series_file
 
 
-def series_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.series_tokens(read_table(spark, data_dir, "series_lines"))
+def series_tokens(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    return series.series_tokens(read_table(spark, data_dir, "series_lines"), pairs)
 
 
 def _pair_status(tokens: DataFrame) -> DataFrame:
@@ -35,17 +35,22 @@ def _pairs_with_lines(lines: DataFrame) -> DataFrame:
     return lines.select("pair_name").distinct()
 
 
-def _aligned(tokens: DataFrame, status: DataFrame, value_col: str = "value") -> DataFrame:
-    ok = status.filter(F.col("status") == "ok").select("pair_name")
+def _usable_pairs(status: DataFrame) -> DataFrame:
+    return status.filter(F.col("status") == "ok").select("pair_name")
+
+
+def _aligned(tokens: DataFrame, status: DataFrame | None = None, value_col: str = "value") -> DataFrame:
+    """pair_name, pos, x, y; without a status, the tokens must be those of usable pairs."""
     x = tokens.filter(F.col("side") == "x").select("pair_name", "pos", F.col(value_col).alias("x"))
     y = tokens.filter(F.col("side") == "y").select("pair_name", "pos", F.col(value_col).alias("y"))
-    return x.join(y, ["pair_name", "pos"]).join(ok, "pair_name", "left_semi")
+    aligned = x.join(y, ["pair_name", "pos"])
+    return aligned if status is None else aligned.join(_usable_pairs(status), "pair_name", "left_semi")
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """pair_name, pos, x, y for every pair whose sides are all numbers and equally long."""
-    tokens = series_tokens(spark, data_dir)
-    return _aligned(tokens, _pair_status(tokens))
+    status = _pair_status(series.series_values(read_table(spark, data_dir, "series_lines")))
+    return _aligned(series_tokens(spark, data_dir, _usable_pairs(status)))
 
 
 def series_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +60,7 @@ def series_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     status = _pair_status(tokens)
     aligned = _aligned(tokens, status)
     pear = aligned.groupBy("pair_name").agg(pearson(F.col("x"), F.col("y")).alias("pearson"))
-    numeric = tokens.join(status.filter(F.col("status") == "ok").select("pair_name"),
-                          "pair_name", "left_semi")
+    numeric = tokens.join(_usable_pairs(status), "pair_name", "left_semi")
     ranked = with_mean_ranks(numeric, ["pair_name", "side"], "value")
     spear = _aligned(ranked, status, "rank").groupBy("pair_name").agg(
         pearson(F.col("x"), F.col("y")).alias("spearman")

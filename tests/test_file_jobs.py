@@ -30,3 +30,25 @@ def test_series_files_that_do_not_match_fail(spark, scratch, y):
         spark.createDataFrame([(line,)], "line string").write.text(os.path.join(scratch, name))
     with pytest.raises(ValueError, match="series of 3"):
         series_jobs.correlate_series_files(spark, os.path.join(scratch, "x"), os.path.join(scratch, "y"))
+
+
+def test_series_with_odd_lines_are_aligned(spark, scratch):
+    """All rows are made up for the test."""
+    rows = [
+        (1, "a", "x", 0, " 1  2 "), (2, "a", "x", 1, "3"), (3, "a", "y", 5, "6"), (4, "a", "y", 0, "4\t5"),
+        (5, "a", "y", 2, None), (6, "a", "y", 3, " "), (7, "a", None, 0, "no side"), (8, None, "x", 0, "7"), (9, None, "y", 0, "8"),
+        (10, "bad", "x", 0, "1 2"), (11, "bad", "y", 0, "1 z"), (12, "short", "x", 0, "1 2"), (13, "short", "y", 0, "1"),
+        (14, "twice", "x", 0, "1 2"), (14, "twice", "x", 0, "1 2"), (15, "twice", "y", None, "3 4 5"), (16, "twice", "y", 7, "6"),
+    ]
+    table = spark.createDataFrame(rows, "line_id long, pair_name string, side string, line_no int, line string")
+    table.write.parquet(os.path.join(scratch, "series_lines.parquet"))
+    aligned = series_jobs.align_series(spark, scratch)
+    assert sorted(map(tuple, aligned.collect())) == [
+        ("a", 0, 1.0, 4.0), ("a", 1, 2.0, 5.0), ("a", 2, 3.0, 6.0),
+        ("twice", 0, 1.0, 3.0), ("twice", 1, 2.0, 4.0), ("twice", 2, 1.0, 5.0), ("twice", 3, 2.0, 6.0),
+    ]
+
+
+def test_unusable_pairs_are_left_out_before_their_lines_are_split(spark, sf001):
+    plan = series_jobs.align_series(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("LeftSemi")
