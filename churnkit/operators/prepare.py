Tell repeated customer rows apart by digest

Symptom: customer_duplicate_report shuffled 78 MB for the 22 MB of customer exports it reads.
Evidence: Rows were grouped by all of their 20 or 25 text columns, so nearly every row was moved in full; that took 72 of the 78 MB.
Fix: Rows are grouped by customer id and the SHA-256 of their other values. Values stand behind their lengths and nulls are marked, so different rows never give the same text to the digest.
Effect: at 1 GB of input CPU 219 -> 221 s, shuffle 0.79 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 584 -> 466 s, shuffle 4.79 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 705 MB; with hot keys, at 1 GB of input CPU 197 -> 207 s, shuffle 0.79 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 101 MB.

@@ -127,8 +127,17 @@ def target_value_profile(raw: DataFrame, source: str, label_cols: Sequence[str])
 
 
 def duplicate_report(raw: DataFrame, source: str, key_col: str = "uid") -> DataFrame:
-    """Keys occurring more than once: n_rows, n_distinct full rows (nulls equal), conflicting."""
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Keys occurring more than once: n_rows, n_distinct full rows (nulls equal), conflicting.
+
+    Rows of a key are told apart by the SHA-256 of their values, which is much smaller to move than
+    a wide row of texts. Each value stands behind its length, so that no two rows read the same.
+    """
+    values = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), F.col(c)), F.lit("-"))
+              for c in raw.columns if c != key_col]
+    digest = F.unhex(F.sha2(F.concat(*values), 256)).alias("digest")
+    distinct_rows = raw.select(key_col, digest).groupBy(key_col, "digest").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     per_key = distinct_rows.groupBy(key_col).agg(
         F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )

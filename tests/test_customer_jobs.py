@@ -2,6 +2,7 @@
 
 import pytest
 
+from churnkit.operators import prepare
 from churnkit.plans import customer_jobs as jobs
 from churnkit.plans import customer_sql as sql
 from tests.helpers import assert_same_rows
@@ -49,3 +50,24 @@ def test_monthly_values_are_ranked_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(jobs.stats, "correlation_matrix", reading)
     assert jobs.spearman_correlation_matrix(spark, sf001).count() == 22 * 22
     assert kept == [True]
+
+
+def test_duplicate_report_tells_similar_rows_apart(spark):
+    """All rows are made up for the test; each key has two rows, or one."""
+    rows = [
+        ("nulls move", None, "a"), ("nulls move", "a", None), ("texts move", "ab", "c"), ("texts move", "a", "bc"),
+        ("null or empty", None, "a"), ("null or empty", "", "a"), ("null or dash", None, "a"), ("null or dash", "-", "a"),
+        ("lengths", "1:a", ""), ("lengths", "1", ":a"), ("accents", "\u00e9", "x"), ("accents", "e\u0301", "x"),
+        ("equal", None, " "), ("equal", None, " "), ("once", "a", "b"), (None, "a", "b"), (None, "a", "b"),
+    ]
+    found = prepare.duplicate_report(spark.createDataFrame(rows, "uid string, a string, b string"), "made_up").collect()
+    assert {(r.source, r.n_rows) for r in found} == {("made_up", 2)}
+    differ = {"nulls move", "texts move", "null or empty", "null or dash", "lengths", "accents"}
+    assert {r.uid: (r.n_distinct, r.conflicting) for r in found} == {
+        **{uid: (2, True) for uid in differ}, "equal": (1, False), None: (1, False)}
+
+
+def test_duplicate_report_does_not_move_whole_rows(spark, sf001):
+    plan = jobs.customer_duplicate_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line]
+    assert moved and not any("channel" in line for line in moved)
