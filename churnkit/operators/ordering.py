Number lines of text files without sorting their text

Symptom: series_files_correlation_job shuffled 143 MB for the 6 MB of series lines it reads.
Evidence: Lines of the folders are numbered per file and again across files, and each time their full text was sorted by range and then grouped: four moves of the same text for each folder.
Fix: running_totals can carry long columns along. Only order and counts are sorted, and the text moves once per numbering, to meet the number of its line. Both numberings use this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 688 s, shuffle 2.15 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2358 -> 1900 s, shuffle 13.05 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.32 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 440 -> 419 s, shuffle 0.96 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 72 -> 139 MB.

@@ -30,13 +30,21 @@ def running_totals(
     descending: bool = False,
     buckets: int | None = None,
     groups: DataFrame | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<s>_before`` for each column in ``sums``: its total over earlier rows of the group.
 
     ``(keys, order)`` must be unique in ``df``; reduce ties to one row per order value first.
     ``groups`` holds some of the keys' columns; if given, only rows of its values are returned.
+    ``carried`` names columns of long values, such as texts: they are not sorted with the rest, but
+    move once, to meet the totals of their row.
     """
     keys = list(keys)
+    if carried:
+        checkpoint_root(df.sparkSession)
+        rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+        totals = running_totals(rows.drop(*carried), keys, order, sums, descending, buckets, groups)
+        return totals.join(rows.select("_row", *keys, *carried), ["_row", *keys]).drop("_row")
     order_col = F.col(order).desc() if descending else F.col(order).asc()
     # the input (already reduced to one row per order value) is materialised once in the shared
     # checkpoint folder: the count and the totals then read it instead of recomputing its

@@ -25,7 +25,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
         F.lit(1).alias("_one"),
     )
-    numbered = running_totals(raw, ["file"], "_order", ["_one"])
+    numbered = running_totals(raw, ["file"], "_order", ["_one"], carried=["line"])
     return numbered.select("file", F.col("_one_before").cast("int").alias("line_no"), "line")
 
 
@@ -40,7 +40,7 @@ def read_series_files(spark: SparkSession, x_path: str, y_path: str,
     for side, path in (("x", x_path), ("y", y_path)):
         lines = read_text_lines(spark, path).withColumn("_one", F.lit(1))
         ordered = running_totals(lines.withColumn("_key", F.struct("file", "line_no")), [],
-                                 "_key", ["_one"])
+                                 "_key", ["_one"], carried=["line"])
         parts.append(ordered.select(
             F.lit(pair_name).alias("pair_name"), F.lit(side).alias("side"),
             F.col("_one_before").cast("int").alias("line_no"), "line",

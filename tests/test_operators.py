@@ -109,6 +109,24 @@ def test_running_totals_buckets_match_window(spark):
     assert {r["v"]: r["n_before"] for r in desc.collect()}[199] == 0
 
 
+def test_running_totals_carry_texts_along(spark):
+    rows = [(k, v, v % 3, None if v % 7 == 0 else f"text {k} {v}") for k in ("a", "b", None) for v in range(100)]
+    df = spark.createDataFrame(rows, "k string, v int, n int, text string").repartition(5)
+    plain = ordering.running_totals(df, ["k"], "v", ["n"])
+    carried = ordering.running_totals(df, ["k"], "v", ["n"], carried=["text"])
+    assert carried.count() == 200
+    assert set(carried.select(plain.columns).collect()) == set(plain.collect())
+
+
+def test_texts_of_files_are_not_sorted_to_number_their_lines(spark, scratch):
+    from churnkit.sources.text import read_text_lines
+
+    spark.range(50).select(F.col("id").cast("string")).write.text(os.path.join(scratch, "texts"))
+    plan = read_text_lines(spark, os.path.join(scratch, "texts"))._jdf.queryExecution().optimizedPlan().toString()
+    sorted_rows = [node for node in plan.splitlines() if "LogicalRDD" in node and "_bucket" in node]
+    assert sorted_rows and not any("line#" in node for node in sorted_rows)
+
+
 def test_split_is_stable_and_complete(spark):
     df = spark.range(0, 3000).withColumnRenamed("id", "line_id")
     a = {r["line_id"]: r["s"] for r in df.select("line_id", split_column(F.col("line_id"), 0.7, 11).alias("s")).collect()}
